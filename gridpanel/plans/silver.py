@@ -44,9 +44,9 @@ def generation_yearly(raw: DataFrame) -> DataFrame:
     return latest_per_key(rows, ["country_name", "year", "energy_source"], ["_ingested_at"])
 
 
-def generation_monthly(raw: DataFrame) -> DataFrame:
-    """Monthly generation per country, month and leaf fuel, latest load winning."""
-    rows = leaf_series(countries_only(raw)).select(
+def generation_monthly_rows(raw: DataFrame) -> DataFrame:
+    """Conformed monthly generation rows before key reduction (also used on streams)."""
+    return leaf_series(countries_only(raw)).select(
         F.col("entity").alias("country_name"),
         F.col("entity_code").alias("country_code"),
         parse_month("date").alias("date"),
@@ -56,7 +56,14 @@ def generation_monthly(raw: DataFrame) -> DataFrame:
         "share_of_generation_pct",
         "_ingested_at",
     )
-    return latest_per_key(rows, ["country_name", "date", "energy_source"], ["_ingested_at"])
+
+
+MONTHLY_GENERATION_KEY = ["country_name", "date", "energy_source"]
+
+
+def generation_monthly(raw: DataFrame) -> DataFrame:
+    """Monthly generation per country, month and leaf fuel, latest load winning."""
+    return latest_per_key(generation_monthly_rows(raw), MONTHLY_GENERATION_KEY, ["_ingested_at"])
 
 
 def capacity_monthly(raw: DataFrame) -> DataFrame:
@@ -114,13 +121,9 @@ def country_yearly(intensity: DataFrame, demand: DataFrame, emissions: DataFrame
     )
 
 
-def indicators(landing: DataFrame) -> DataFrame:
-    """Typed non-null indicator values from 2015 on, latest producer run winning per key.
-
-    The null and year filters run before the reduction, so a later null
-    never hides an earlier value.
-    """
-    rows = landing.filter(F.col("value").isNotNull() & (F.col("year") >= 2015)).select(
+def indicator_rows(landing: DataFrame) -> DataFrame:
+    """Conformed indicator rows before key reduction (also used on streams)."""
+    return landing.filter(F.col("value").isNotNull() & (F.col("year") >= 2015)).select(
         F.col("country").alias("country_name"),
         "country_code",
         "indicator",
@@ -129,7 +132,18 @@ def indicators(landing: DataFrame) -> DataFrame:
         "value",
         "ingested_at",
     )
-    return latest_per_key(rows, ["country_name", "year", "indicator"], ["ingested_at"])
+
+
+INDICATOR_KEY = ["country_name", "year", "indicator"]
+
+
+def indicators(landing: DataFrame) -> DataFrame:
+    """Typed non-null indicator values from 2015 on, latest producer run winning per key.
+
+    The null and year filters run before the reduction, so a later null
+    never hides an earlier value.
+    """
+    return latest_per_key(indicator_rows(landing), INDICATOR_KEY, ["ingested_at"])
 
 
 # Readers over a base folder of raw tables.
