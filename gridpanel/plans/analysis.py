@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridpanel.functions import LEAF_FUELS, month_index, pct_change, safe_div
+from gridpanel.operators import ranking
 from gridpanel.operators.stats import ols_slope, pearson, r_squared
 from gridpanel.operators.timeseries import value_at_offset
 from gridpanel.plans import panel as panel_plan
@@ -75,8 +76,8 @@ def missing_values_fill(p: DataFrame) -> DataFrame:
 def wealth_quadrants(p: DataFrame) -> DataFrame:
     """High or low income by high or low renewable share against each year's medians."""
     rows = p.filter(F.col("gdp_per_capita").isNotNull() & F.col("renewable_share_pct").isNotNull())
-    med = rows.groupBy("year").agg(
-        F.median("gdp_per_capita").alias("__mg"), F.median("renewable_share_pct").alias("__mr")
+    med = ranking.median(rows, ["year"], "gdp_per_capita", "__mg").join(
+        ranking.median(rows, ["year"], "renewable_share_pct", "__mr"), "year"
     )
     income = F.when(F.col("gdp_per_capita") >= F.col("__mg"), "high").otherwise("low")
     renew = F.when(F.col("renewable_share_pct") >= F.col("__mr"), "high").otherwise("low")
@@ -101,24 +102,20 @@ def wealth_vs_renewables(p: DataFrame) -> DataFrame:
 
 def access_gap_ranking(p: DataFrame) -> DataFrame:
     """Countries ranked each year by the share of people without electricity."""
-    med = (
-        p.filter(F.col("renewable_share_pct").isNotNull())
-        .groupBy("year")
-        .agg(F.median("renewable_share_pct").alias("__med"))
-    )
+    med = ranking.median(p, ["year"], "renewable_share_pct", "__med")
     rows = p.filter(F.col("electricity_access").isNotNull()).withColumn(
         "access_gap", F.lit(100.0) - F.col("electricity_access")
     )
-    w = Window.partitionBy("year").orderBy(F.col("access_gap").desc())
+    ranked = ranking.rank(rows, ["year"], [("access_gap", False)], "gap_rank")
     flag = F.coalesce(
         (F.col("access_gap") > 0) & (F.col("renewable_share_pct") > F.col("__med")), F.lit(False)
     )
-    return rows.join(med, "year", "left").select(
+    return ranked.join(med, "year", "left").select(
         "country_code",
         "year",
         "electricity_access",
         "access_gap",
-        F.rank().over(w).alias("gap_rank"),
+        "gap_rank",
         "renewable_share_pct",
         flag.alias("gap_with_high_renewables"),
     )
@@ -190,18 +187,16 @@ def carbon_efficiency(p: DataFrame) -> DataFrame:
     """GDP per tonne of power-sector CO2 and per unit of energy used, ranked per year."""
     rows = p.filter(F.col("gdp").isNotNull() & (F.col("total_emissions_mtco2") > 0))
     per_tonne = F.col("gdp") / (F.col("total_emissions_mtco2") * F.lit(1e6))
-    w = Window.partitionBy("year").orderBy(F.col("gdp_per_tonne_co2").desc())
-    return (
-        rows.withColumn("gdp_per_tonne_co2", per_tonne)
-        .withColumn("gdp_per_kgoe", safe_div(F.col("gdp_per_capita"), F.col("energy_use_per_capita")))
-        .select(
-            "country_code",
-            "year",
-            "gdp_per_tonne_co2",
-            "gdp_per_kgoe",
-            F.dense_rank().over(w).alias("efficiency_rank"),
-            "co2_intensity_gco2_per_kwh",
-        )
+    rows = rows.select(
+        "country_code",
+        "year",
+        per_tonne.alias("gdp_per_tonne_co2"),
+        safe_div(F.col("gdp_per_capita"), F.col("energy_use_per_capita")).alias("gdp_per_kgoe"),
+        "co2_intensity_gco2_per_kwh",
+    )
+    ranked = ranking.dense_rank(rows, ["year"], [("gdp_per_tonne_co2", False)], "efficiency_rank")
+    return ranked.select(
+        "country_code", "year", "gdp_per_tonne_co2", "gdp_per_kgoe", "efficiency_rank", "co2_intensity_gco2_per_kwh"
     )
 
 
@@ -242,9 +237,9 @@ def growth_decoupling(p: DataFrame) -> DataFrame:
 def income_transition_profile(growth: DataFrame, tiers: int = 4) -> DataFrame:
     """Per year and GDP-per-capita tier: count, GDP range, mean renewable share and mean change."""
     rows = growth.filter(F.col("gdp_per_capita").isNotNull() & F.col("renewable_share_pct").isNotNull())
-    w = Window.partitionBy("year").orderBy(F.col("gdp_per_capita").asc(), F.col("country_code").asc())
+    order = [("gdp_per_capita", True), ("country_code", True)]
     return (
-        rows.withColumn("tier", F.ntile(tiers).over(w))
+        ranking.ntile(rows, ["year"], order, tiers, "tier")
         .groupBy("year", "tier")
         .agg(
             F.count(F.lit(1)).alias("n"),
@@ -267,8 +262,8 @@ def country_trends(p: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("n"), ols_slope("value", F.col("year").cast("double")).alias("slope"))
         .filter(F.col("n") >= 2)
     )
-    w = Window.partitionBy("metric").orderBy(F.col("slope").desc())
-    return per.select("metric", "country_code", "n", "slope", F.rank().over(w).alias("slope_rank"))
+    ranked = ranking.rank(per, ["metric"], [("slope", False)], "slope_rank")
+    return ranked.select("metric", "country_code", "n", "slope", "slope_rank")
 
 
 def derived_indicators(p: DataFrame) -> DataFrame:
