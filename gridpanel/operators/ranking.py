@@ -100,3 +100,22 @@ def median(df: DataFrame, group: Sequence[str], value: str, out: str) -> DataFra
         F.min(F.when(F.col("__pos") == hi, F.col(value))).alias("__hi"),
     )
     return agg.select(*group, (F.col("__lo") + (F.col("__hi") - F.col("__lo")) * F.lit(0.5)).alias(out))
+
+
+def previous_in_group(df: DataFrame, group: Sequence[str], order: Order, value: str, out: str) -> DataFrame:
+    """``value`` of the previous row of the group in ``order`` (null on the first), for groups of any size.
+
+    Equivalent to ``lag`` over a window partitioned by ``group``, but the
+    rows are numbered with a distributed sort and each row is joined to the
+    row numbered one before it, so a group larger than a task can hold is
+    still processed in parallel.
+    """
+    n = numbered(df, group, order).drop("__n")
+    prev = n.select(*group, (F.col("__pos") + F.lit(1)).alias("__pos"), F.col(value).alias(out))
+    left = n.alias("l")
+    right = prev.alias("r")
+    cond = reduce(
+        lambda a, b: a & b,
+        [F.col(f"l.{g}").eqNullSafe(F.col(f"r.{g}")) for g in group] + [F.col("l.__pos") == F.col("r.__pos")],
+    )
+    return left.join(right, cond, "left").select("l.*", F.col(f"r.{out}")).drop("__pos")

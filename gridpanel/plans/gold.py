@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridpanel.functions import pct_change, safe_div
+from gridpanel.operators import ranking
 from gridpanel.operators.conform import fill_zero
 from gridpanel.operators.ordering import with_position
 from gridpanel.operators.timeseries import previous_row
@@ -82,17 +83,30 @@ def capacity_per_capita(cap: DataFrame, ind: DataFrame) -> DataFrame:
 
 
 def coal_decline_rate(gen: DataFrame) -> DataFrame:
-    """Coal share per country code and year, the previous reported share and the difference."""
+    """Coal share per country code and year, the previous reported share and the difference.
+
+    Rows without a code form one group of unbounded size, so that group is
+    numbered with a distributed sort; coded countries, whose groups hold a
+    handful of years, use an ordinary window.
+    """
     coal = gen.filter(F.col("energy_source") == F.lit("Coal")).select(
         "country_code", "country_name", "year", "share_of_generation_pct"
     )
-    with_prev = previous_row(
-        coal,
+    coded = previous_row(
+        coal.filter(F.col("country_code").isNotNull()),
         ["country_code"],
         [F.col("year").asc_nulls_first(), F.col("country_name")],
         "share_of_generation_pct",
         "prev_share_pct",
     )
+    uncoded = ranking.previous_in_group(
+        coal.filter(F.col("country_code").isNull()),
+        ["country_code"],
+        [("year", True), ("country_name", True)],
+        "share_of_generation_pct",
+        "prev_share_pct",
+    )
+    with_prev = coded.unionByName(uncoded)
     return with_prev.withColumn("coal_yoy_delta", F.col("share_of_generation_pct") - F.col("prev_share_pct"))
 
 

@@ -60,3 +60,11 @@ def test_global_position_is_a_permutation_in_order(spark):
     by_pos = [r.id for r in sorted(out, key=lambda r: r.position)]
     expected = [r.id for r in sorted(df.collect(), key=lambda r: (r.v is None, r.v or 0.0, r.id))]
     assert by_pos == expected
+
+
+def test_previous_in_group_matches_lag(spark):
+    df = _frame(spark)
+    w = Window.partitionBy("g").orderBy(F.col("v").asc_nulls_first(), F.col("id").asc())
+    want = {r.id: r.p for r in df.select("id", F.lag("id").over(w).alias("p")).collect()}
+    got = {r.id: r.p for r in ranking.previous_in_group(df, ["g"], [("v", True), ("id", True)], "id", "p").collect()}
+    assert got == want
