@@ -8,10 +8,11 @@ The row filter is an equi-join, never a cross join. Every caller gets
 *access keys*: ``*`` for callers whose groups bypass the filter, otherwise
 ``=<value>`` for each value granted to one of its groups (deduplicated, so
 repeated grants never repeat a row). Every table row offers two keys, ``*``
-and ``=<its key column>``, and the join matches them. The ``*`` key is hot
-(every row carries it), so it is salted: the table side spreads rows over
-``salt_buckets`` sub-keys by a hash of the row, and the small access side is
-replicated once per sub-key.
+and ``=<its key column>``, and the join matches them. The access table is
+broadcast when a row count shows it is small. Otherwise both sides are
+shuffled, and the ``*`` key, which every row carries, is salted: the table
+side spreads rows over ``salt_buckets`` sub-keys by a hash of the row, and
+the access side is replicated once per sub-key.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridpanel.functions import contains_any
+from gridpanel.operators.joins import fits
 
 # Groups whose members see exact values through masks.
 ANALYST_GROUPS = ("senior_analysts", "europe_analysts", "americas_analysts")
@@ -69,18 +71,29 @@ def access_keys(callers: DataFrame, entitlements: DataFrame, filtered: bool = Tr
 
 
 def visible_rows(
-    table: DataFrame, access: DataFrame, key_col: str | None, salt_buckets: int = 16
+    table: DataFrame,
+    access: DataFrame,
+    key_col: str | None,
+    salt_buckets: int = 16,
+    broadcast_rows: int = 1_000_000,
 ) -> DataFrame:
     """``principal, is_analyst`` plus every column of each row the caller may see.
 
     With ``key_col`` None only the bypass key is offered. Identical table
-    rows stay repeated; each visible row appears once per caller.
+    rows stay repeated; each visible row appears once per caller. When the
+    access table is measured to hold at most ``broadcast_rows`` rows it is
+    broadcast and the table is never shuffled; otherwise both sides are
+    shuffled on the salted key.
     """
     cols = table.columns
-    salt = F.pmod(F.xxhash64(*[F.col(c) for c in cols]), F.lit(salt_buckets)).cast("int")
     keys = [F.lit(BYPASS_KEY)]
     if key_col is not None:
         keys.append(F.concat(F.lit("="), F.col(key_col)))
+    if fits(access, broadcast_rows):
+        offered = table.select("*", F.explode(F.array(*keys)).alias("__key")).filter(F.col("__key").isNotNull())
+        small = access.select("principal", "is_analyst", F.col("access_key").alias("__key"))
+        return offered.join(F.broadcast(small), "__key").select("principal", "is_analyst", *cols)
+    salt = F.pmod(F.xxhash64(*[F.col(c) for c in cols]), F.lit(salt_buckets)).cast("int")
     offered = table.select("*", F.explode(F.array(*keys)).alias("__key"), salt.alias("__salt")).filter(
         F.col("__key").isNotNull()
     )
@@ -123,9 +136,10 @@ def secure(
     callers: DataFrame,
     entitlements: DataFrame,
     salt_buckets: int = 16,
+    broadcast_rows: int = 1_000_000,
 ) -> DataFrame:
     """Each caller's governed copy of ``table``: rows filtered first, then columns masked."""
     access = access_keys(callers, entitlements, filtered=policy.row_key is not None)
-    rows = visible_rows(table, access, policy.row_key, salt_buckets)
+    rows = visible_rows(table, access, policy.row_key, salt_buckets, broadcast_rows)
     out = [masked(c, policy.masks[c]) if c in policy.masks else F.col(c) for c in table.columns]
     return rows.select("principal", *out)

@@ -79,3 +79,15 @@ def test_audience_extracts_publish_every_mart(spark, sf001):
     manifest = g.audience_extracts(spark, sf001)
     marts = {r.mart for r in manifest.collect()}
     assert marts == set(g.BINDINGS)
+
+
+def test_shuffled_path_matches_broadcast_path(spark, sf01):
+    from gridpanel.plans import gold
+    from gridpanel.sources.tables import read_table
+
+    mart = gold.gold_energy_profile(spark, sf01)
+    callers, grants = read_table(spark, sf01, "callers"), read_table(spark, sf01, "entitlements")
+    policy = g.BINDINGS["gold_energy_profile"]
+    small = sorted(map(tuple, secure(mart, policy, callers, grants).collect()), key=repr)
+    salted = sorted(map(tuple, secure(mart, policy, callers, grants, broadcast_rows=0).collect()), key=repr)
+    assert small == salted
