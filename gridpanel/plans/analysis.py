@@ -12,12 +12,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gridpanel.functions import LEAF_FUELS, month_index, pct_change, safe_div
+from gridpanel.functions import FOSSIL_FUELS, LEAF_FUELS, month_index, parse_year, pct_change, safe_div
 from gridpanel.operators import ranking
+from gridpanel.operators.conform import countries_only, latest_per_key, leaf_series
 from gridpanel.operators.stats import ols_slope, pearson, r_squared
 from gridpanel.operators.timeseries import value_at_offset
 from gridpanel.plans import panel as panel_plan
 from gridpanel.plans import silver
+from gridpanel.sources.tables import read_table
 
 _CODE = ["country_code"]
 
@@ -407,6 +409,50 @@ def approx_share_quantiles(shares: DataFrame, accuracy: int = 10000) -> DataFram
     )
 
 
+def emissions_fuel_split(raw_emissions: DataFrame) -> DataFrame:
+    """Each country-year's power-sector emissions per fossil fuel and its share of the fossil total.
+
+    Fuel rows are conformed like silver (country rows, leaf series, latest
+    load per name, year and fuel), then a window over the country-year,
+    which holds at most three fuels, gives the total.
+    """
+    rows = leaf_series(countries_only(raw_emissions)).filter(F.col("series").isin(*FOSSIL_FUELS)).select(
+        F.col("entity").alias("country_name"),
+        F.col("entity_code").alias("country_code"),
+        parse_year("date").alias("year"),
+        F.col("series").alias("energy_source"),
+        "emissions_mtco2",
+        "_ingested_at",
+    ).filter(F.col("year").isNotNull())
+    latest = latest_per_key(rows, ["country_name", "year", "energy_source"], ["_ingested_at"])
+    total = F.sum("emissions_mtco2").over(Window.partitionBy("country_name", "year"))
+    return latest.select(
+        "country_name", "country_code", "year", "energy_source", "emissions_mtco2",
+        total.alias("fossil_total_mtco2"),
+    ).withColumn("share_pct", safe_div(F.lit(100.0) * F.col("emissions_mtco2"), F.col("fossil_total_mtco2")))
+
+
+def capacity_additions(year_end: DataFrame) -> DataFrame:
+    """Net capacity added per country, fuel and year: year-end capacity minus the previous year-end."""
+    prev = value_at_offset(["country_code", "energy_source"], "year", "capacity_gw", 1)
+    return year_end.select(
+        "country_code", "year", "energy_source", "capacity_gw", prev.alias("prev_capacity_gw")
+    ).withColumn("added_gw", F.col("capacity_gw") - F.col("prev_capacity_gw"))
+
+
+def indicator_coverage(p: DataFrame) -> DataFrame:
+    """Per indicator and year: panel countries with a value, panel countries, and the percentage covered."""
+    cells = F.explode(
+        F.array(*[F.struct(F.lit(m).alias("indicator"), F.col(m).alias("value")) for m in panel_plan.INDICATOR_METRICS])
+    ).alias("c")
+    return (
+        p.select("year", cells)
+        .groupBy(F.col("c.indicator").alias("indicator"), "year")
+        .agg(F.count("c.value").alias("countries"), F.count(F.lit(1)).alias("panel_countries"))
+        .withColumn("coverage_pct", F.lit(100.0) * F.col("countries") / F.col("panel_countries"))
+    )
+
+
 # Query entry points over a base folder of raw tables.
 
 
@@ -494,6 +540,19 @@ def approx_share_quantiles_query(spark: SparkSession, base: str) -> DataFrame:
     return approx_share_quantiles(panel_plan.renewable_share(spark, base))
 
 
+def emissions_fuel_split_query(spark: SparkSession, base: str) -> DataFrame:
+    return emissions_fuel_split(read_table(spark, base, "emissions_yearly"))
+
+
+def capacity_additions_query(spark: SparkSession, base: str) -> DataFrame:
+    year_end = capacity_year_end(silver.capacity_monthly_from(spark, base), _panel(spark, base))
+    return capacity_additions(year_end)
+
+
+def indicator_coverage_query(spark: SparkSession, base: str) -> DataFrame:
+    return indicator_coverage(_panel(spark, base))
+
+
 # Reference SQL (DuckDB dialect), each over the panel's own reference SQL.
 
 _P = f"p AS ({panel_plan.COUNTRY_YEAR_PANEL_SQL})"
@@ -761,3 +820,38 @@ LEFT JOIN m m12 ON m12.country_name = m.country_name AND m12.country_code = m.co
   AND m12.date = CAST(m.date - INTERVAL 12 MONTH AS DATE)
 LEFT JOIN p ON p.country_code = m.country_code AND p.year = year(m.date)
 """
+
+EMISSIONS_FUEL_SPLIT_SQL = """
+WITH r AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY country_name, year, energy_source
+                                 ORDER BY _ingested_at DESC, country_code DESC NULLS LAST,
+                                          emissions_mtco2 DESC NULLS LAST) AS rn
+    FROM (SELECT entity AS country_name, entity_code AS country_code,
+                 CASE WHEN regexp_full_match(date, '[0-9]+') THEN TRY_CAST(date AS INTEGER) END AS year,
+                 series AS energy_source, emissions_mtco2, _ingested_at
+          FROM emissions_yearly
+          WHERE is_aggregate_entity = false AND is_aggregate_series = false
+            AND series IN ('Coal', 'Gas', 'Other fossil'))
+    WHERE year IS NOT NULL) WHERE rn = 1)
+SELECT country_name, country_code, year, energy_source, emissions_mtco2,
+       sum(emissions_mtco2) OVER (PARTITION BY country_name, year) AS fossil_total_mtco2,
+       100 * emissions_mtco2 / NULLIF(sum(emissions_mtco2) OVER (PARTITION BY country_name, year), 0) AS share_pct
+FROM r
+"""
+
+CAPACITY_ADDITIONS_SQL = f"""
+WITH e AS ({CAPACITY_YEAR_END_SQL})
+SELECT e.country_code, e.year, e.energy_source, e.capacity_gw, p.capacity_gw AS prev_capacity_gw,
+       e.capacity_gw - p.capacity_gw AS added_gw
+FROM e LEFT JOIN e p ON p.country_code = e.country_code AND p.energy_source IS NOT DISTINCT FROM e.energy_source
+  AND p.year = e.year - 1
+"""
+
+INDICATOR_COVERAGE_SQL = f"""
+WITH {_P}
+""" + " UNION ALL ".join(
+    f"SELECT '{m}' AS indicator, year, count({m}) AS countries, count(*) AS panel_countries, "
+    f"100.0 * count({m}) / count(*) AS coverage_pct FROM p GROUP BY year"
+    for m in panel_plan.INDICATOR_METRICS
+)

@@ -29,6 +29,9 @@ CASES = [
     ("fuel_mix_query", a.FUEL_MIX_SQL),
     ("capacity_year_end_query", a.CAPACITY_YEAR_END_SQL),
     ("coal_monthly_change_query", a.COAL_MONTHLY_CHANGE_SQL),
+    ("emissions_fuel_split_query", a.EMISSIONS_FUEL_SPLIT_SQL),
+    ("capacity_additions_query", a.CAPACITY_ADDITIONS_SQL),
+    ("indicator_coverage_query", a.INDICATOR_COVERAGE_SQL),
 ]
 
 
