@@ -83,16 +83,14 @@ def visible_rows(
     rows stay repeated; each visible row appears once per caller. When the
     access table is measured to hold at most ``broadcast_rows`` rows it is
     broadcast and the table is never shuffled; otherwise both sides are
-    shuffled on the salted key.
+    shuffled on the salted key. The salt is part of the join key either way,
+    so the join stays an equi-join even when every caller holds only the
+    bypass key.
     """
     cols = table.columns
     keys = [F.lit(BYPASS_KEY)]
     if key_col is not None:
         keys.append(F.concat(F.lit("="), F.col(key_col)))
-    if fits(access, broadcast_rows):
-        offered = table.select("*", F.explode(F.array(*keys)).alias("__key")).filter(F.col("__key").isNotNull())
-        small = access.select("principal", "is_analyst", F.col("access_key").alias("__key"))
-        return offered.join(F.broadcast(small), "__key").select("principal", "is_analyst", *cols)
     salt = F.pmod(F.xxhash64(*[F.col(c) for c in cols]), F.lit(salt_buckets)).cast("int")
     offered = table.select("*", F.explode(F.array(*keys)).alias("__key"), salt.alias("__salt")).filter(
         F.col("__key").isNotNull()
@@ -103,6 +101,8 @@ def visible_rows(
         F.col("access_key").alias("__key"),
         F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1))).alias("__salt"),
     )
+    if fits(spread, broadcast_rows):
+        spread = F.broadcast(spread)
     return offered.join(spread, ["__key", "__salt"]).select("principal", "is_analyst", *cols)
 
 
