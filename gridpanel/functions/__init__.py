@@ -13,6 +13,7 @@ from gridpanel.functions.columns import (
     iso_seconds,
     leading_year,
     month_index,
+    month_label,
     parse_month,
     parse_year,
     pct_change,
@@ -33,6 +34,7 @@ __all__ = [
     "iso_seconds",
     "leading_year",
     "month_index",
+    "month_label",
     "parse_month",
     "parse_year",
     "pct_change",

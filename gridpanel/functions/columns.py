@@ -93,6 +93,11 @@ def indicator_name(code: str | Column) -> Column:
     return F.try_element_at(F.create_map(*pairs), col_of(code))
 
 
+def month_label(ts: str | Column) -> Column:
+    """A date or timestamp as ``yyyy-MM`` text (the energy API's month bound)."""
+    return F.date_format(col_of(ts), "yyyy-MM")
+
+
 def iso_seconds(ts: str | Column) -> Column:
     """Timestamp as ``yyyy-MM-ddTHH:mm:ss`` text in the session time zone (UTC)."""
     return F.date_format(col_of(ts), "yyyy-MM-dd'T'HH:mm:ss")

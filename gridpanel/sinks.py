@@ -19,6 +19,18 @@ def write_snapshot(df: DataFrame, path: str, partition_by: list[str] | None = No
     writer.parquet(path)
 
 
+def write_table(df: DataFrame, name: str, comment: str | None = None,
+                partition_by: list[str] | None = None) -> None:
+    """Replace catalog table ``name`` with the current result of ``df`` and set its comment."""
+    writer = df.write.mode("overwrite").format("parquet")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.saveAsTable(name)
+    if comment is not None:
+        escaped = comment.replace("\\", "\\\\").replace("'", "\\'")
+        df.sparkSession.sql(f"COMMENT ON TABLE {name} IS '{escaped}'")
+
+
 def append_rows(df: DataFrame, path: str) -> None:
     """Append the rows of ``df`` to the table at ``path``."""
     df.write.mode("append").parquet(path)

@@ -71,12 +71,15 @@ def fetch(
     waits: Sequence[float] = (2.0, 4.0, 6.0),
     concurrency: int = 8,
     sleep: Callable[[float], None] = time.sleep,
+    pause: float = 0.0,
 ) -> DataFrame:
     """Fetch every ``request_id, request_path`` row; an exception is retried after ``waits``.
 
     An HTTP error status is returned as is (no retry), so the caller decides
-    whether it fails the job. A request that still raises after the last
-    attempt yields a row with a null status and the error text.
+    whether it fails the job (``require_success``). A request that still
+    raises after the last attempt yields a row with a null status and the
+    error text. ``pause`` seconds are waited after each request of a task,
+    which, with ``concurrency``, bounds the request rate.
     """
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -94,11 +97,23 @@ def fetch(
                         if tries < attempts:
                             sleep(waits[min(tries - 1, len(waits) - 1)])
                 out.append((rid, path, status, tries, dt.datetime.now(dt.UTC).replace(tzinfo=None), body, error))
+                if pause:
+                    sleep(pause)
             yield pd.DataFrame(out, columns=[f.name for f in FETCHED.fields])
 
     return requests.select("request_id", "request_path").repartition(concurrency).mapInPandas(run, FETCHED)
 
 
+def require_success(fetched: DataFrame) -> DataFrame:
+    """Fail the job if any request ended without HTTP 200 (the energy feed's policy); else return it."""
+    failed = fetched.filter(F.coalesce(F.col("http_status") != 200, F.lit(True))).select(
+        "request_path", "http_status", "error"
+    ).limit(5).collect()
+    if failed:
+        raise RuntimeError(f"{len(failed)}+ requests failed, e.g. {[tuple(r) for r in failed]}")
+    return fetched
+
+
 def energy_requests(entity_codes: DataFrame, first_year: int = 2015, through: dt.date | None = None,
                     datasets: Sequence[str] = tuple(ENERGY_DATASETS)) -> DataFrame:
     """One request per dataset, entity code and calendar year, up to the current month."""

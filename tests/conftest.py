@@ -23,7 +23,12 @@ def data_root() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session(master="local[4]", shuffle_partitions=8, app_name="gridpanel-tests")
+    session = build_session(
+        master="local[4]",
+        shuffle_partitions=8,
+        app_name="gridpanel-tests",
+        extra={"spark.sql.warehouse.dir": tempfile.mkdtemp(prefix="gridpanel-test-wh-")},
+    )
     session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="gridpanel-test-ck-"))
     yield session
     session.stop()
