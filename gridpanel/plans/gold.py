@@ -1,6 +1,6 @@
-"""Gold marts as the reference pipeline computes them.
+"""The six gold marts, with their established definitions.
 
-These reproduce the published marts, including their quirks: renewable
+The marts keep their long-standing semantics, quirks included: renewable
 shares are kept per fuel without a fuel column (up to five rows per
 country-year), feeds are matched on country *name*, capacity is summed
 over months, and year-over-year means "previous reported row". The
@@ -210,7 +210,7 @@ GOLD_BUILDERS = {
 }
 
 
-# Reference SQL (DuckDB dialect) for the marts.
+# Reference SQL (DuckDB dialect) stating what each mart returns.
 
 _G = silver.SILVER_GENERATION_YEARLY_SQL
 _I = silver.SILVER_INDICATORS_SQL

@@ -48,10 +48,10 @@ def refresh(spark: SparkSession, base: str, out_dir: str) -> DataFrame:
     ingest.land_indicator_records(
         payloads.decode_indicators(read_table(spark, base, "indicator_responses")), landing_path
     )
-    raw_path = f"{out}/bronze/bronze_worldbank_raw"
+    raw_path = f"{out}/bronze/bronze_indicator_raw"
     landing = spark.read.schema(read_table(spark, base, "indicator_landing").schema).parquet(landing_path)
     write_snapshot(landing.withColumn("dlt_ingested_at", F.current_timestamp()), raw_path)
-    written += [("bronze", "indicator_landing", landing_path), ("bronze", "bronze_worldbank_raw", raw_path)]
+    written += [("bronze", "indicator_landing", landing_path), ("bronze", "bronze_indicator_raw", raw_path)]
 
     # Conform.
     bronze_raw = spark.read.parquet(raw_path).drop("dlt_ingested_at")

@@ -42,9 +42,9 @@ def test_unbound_row_filter_keeps_masks(spark, sf001):
 
 def test_table_comment(spark):
     df = spark.createDataFrame([(1,)], "x int")
-    write_table(df, "gridpanel_comment_check", comment="Ember's yearly metrics")
+    write_table(df, "gridpanel_comment_check", comment="Country's yearly metrics")
     rows = spark.sql("DESCRIBE TABLE EXTENDED gridpanel_comment_check").collect()
-    assert any(r.col_name == "Comment" and r.data_type == "Ember's yearly metrics" for r in rows)
+    assert any(r.col_name == "Comment" and r.data_type == "Country's yearly metrics" for r in rows)
 
 
 def test_month_label_and_stacked_indicators(spark):
