@@ -91,3 +91,18 @@ def test_shuffled_path_matches_broadcast_path(spark, sf01):
     small = sorted(map(tuple, secure(mart, policy, callers, grants).collect()), key=repr)
     salted = sorted(map(tuple, secure(mart, policy, callers, grants, broadcast_rows=0).collect()), key=repr)
     assert small == salted
+
+
+def test_extracts_round_trip_to_the_secured_views(spark, sf001):
+    import tempfile
+
+    from pyspark.sql import functions as F
+
+    out = tempfile.mkdtemp(prefix="gridpanel-extracts-")
+    g.publish_audience_extracts(spark, sf001, out)
+    written = spark.read.parquet(f"{out}/gold_energy_profile")
+    expected = g.secured_energy_profile(spark, sf001)
+    cols = expected.columns
+    assert sorted(map(tuple, written.select(*cols).collect()), key=repr) == sorted(
+        map(tuple, expected.collect()), key=repr)
+    assert written.select(F.countDistinct("principal")).first()[0] == expected.select("principal").distinct().count()

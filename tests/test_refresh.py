@@ -25,3 +25,19 @@ def test_observed_counts_match_the_report(spark, odd, tmp_path):
                 if r.dataset != "silver_indicators"}
     for key, value in reported.items():
         assert observed[key] == value
+
+
+def test_written_layers_equal_direct_queries(spark, odd, tmp_path):
+    from gridpanel.plans import gold, silver
+
+    out = str(tmp_path / "lake")
+    refresh.refresh(spark, odd, out)
+    pairs = [
+        ("silver/silver_generation_yearly", silver.generation_yearly_from(spark, odd)),
+        ("silver/silver_capacity_monthly", silver.capacity_monthly_from(spark, odd)),
+        ("gold/gold_generation_share", gold.gold_generation_share(spark, odd)),
+        ("gold/gold_coal_decline_rate", gold.gold_coal_decline_rate(spark, odd)),
+    ]
+    for rel, direct in pairs:
+        written = spark.read.parquet(f"{out}/{rel}").select(*direct.columns)
+        assert sorted(map(tuple, written.collect()), key=repr) == sorted(map(tuple, direct.collect()), key=repr), rel
