@@ -43,14 +43,22 @@ def caller_flags(callers: DataFrame) -> DataFrame:
     )
 
 
-def caller_grants(callers: DataFrame, entitlements: DataFrame) -> DataFrame:
-    """Distinct ``principal, country_code`` granted through the caller's groups (text kept as granted)."""
+def caller_grants(callers: DataFrame, entitlements: DataFrame, broadcast_rows: int = 1_000_000) -> DataFrame:
+    """Distinct ``principal, country_code`` granted through the caller's groups (text kept as granted).
+
+    The join key (a group name) has only a handful of values, so a shuffle
+    join would put each group's grants in one task; the memberships side
+    (callers times their groups) is broadcast instead once a count shows it
+    is small, and the grants are never shuffled for the join.
+    """
     memberships = (
         callers.select("principal", F.explode(F.array_distinct("groups")).alias("analyst_group"))
         .filter(F.col("analyst_group").isNotNull())
     )
-    grants = entitlements.select("analyst_group", "country_code").distinct()
-    return memberships.join(grants, "analyst_group").select("principal", "country_code").distinct()
+    if fits(memberships, broadcast_rows):
+        memberships = F.broadcast(memberships)
+    grants = entitlements.select("analyst_group", "country_code")
+    return grants.join(memberships, "analyst_group").select("principal", "country_code").distinct()
 
 
 def access_keys(callers: DataFrame, entitlements: DataFrame, filtered: bool = True) -> DataFrame:
