@@ -5,8 +5,9 @@
    stamp the indicator bronze copy with the load time.
 2. Conform: build the five silver tables from the energy feed tables and
    the indicator bronze copy, counting rule failures while each is written
-   (``observe``), so checking costs no extra pass; write the quality report
-   and the quarantine side table.
+   (``observe``), so checking costs no extra pass; yearly tables are
+   partitioned by year so readers filtering years prune whole folders;
+   write the quality report and the quarantine side table.
 3. Derive: read the written silver tables once and write the six gold
    marts from them, so no mart recomputes silver.
 
@@ -67,7 +68,8 @@ def refresh(spark: SparkSession, base: str, out_dir: str) -> DataFrame:
     for name, df in conformed.items():
         obs = Observation(name)
         silver_paths[name] = f"{out}/silver/{name}"
-        write_snapshot(observe_rules(df, obs, DATASET_RULES[name]), silver_paths[name])
+        by_year = ["year"] if "year" in df.columns else None
+        write_snapshot(observe_rules(df, obs, DATASET_RULES[name]), silver_paths[name], partition_by=by_year)
         metrics = obs.get
         for rule in DATASET_RULES[name]:
             counts.append((name, rule, metrics["rows"] - metrics[rule], metrics[rule]))
@@ -76,7 +78,9 @@ def refresh(spark: SparkSession, base: str, out_dir: str) -> DataFrame:
     write_snapshot(
         spark.createDataFrame(counts, "dataset string, rule string, passed bigint, failed bigint"), report_path
     )
-    stored = {name: spark.read.parquet(path) for name, path in silver_paths.items()}
+    stored = {
+        name: spark.read.parquet(path).select(*conformed[name].columns) for name, path in silver_paths.items()
+    }
     quarantine_path = f"{out}/silver/quarantine_invalid_rows"
     write_snapshot(quality.quarantine(stored), quarantine_path)
     written += [("silver", "silver_quality_report", report_path), ("silver", "quarantine_invalid_rows",
