@@ -94,13 +94,14 @@ def indicator_name(code: str | Column) -> Column:
 
 
 def month_label(ts: str | Column) -> Column:
-    """A date or timestamp as ``yyyy-MM`` text (the energy API's month bound)."""
+    """A date as ``yyyy-MM`` text (the energy API's month bound)."""
     return F.date_format(col_of(ts), "yyyy-MM")
 
 
 def iso_seconds(ts: str | Column) -> Column:
-    """Timestamp as ``yyyy-MM-ddTHH:mm:ss`` text in the session time zone (UTC)."""
-    return F.date_format(col_of(ts), "yyyy-MM-dd'T'HH:mm:ss")
+    """Timestamp as ``yyyy-MM-ddTHH:mm:ss`` UTC text, whatever the session time zone."""
+    utc_wall = F.to_utc_timestamp(col_of(ts), F.current_timezone())
+    return F.date_format(utc_wall, "yyyy-MM-dd'T'HH:mm:ss")
 
 
 def round_half_away(c: str | Column, digits: int) -> Column:
