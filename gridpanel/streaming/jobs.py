@@ -7,6 +7,7 @@ checkpoint folder; it runs until everything available is processed
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -98,12 +99,53 @@ def upsert_latest(rows: DataFrame, keys: list[str], order: str, table: str, chec
     return run_until_caught_up(start_available_now(rows, checkpoint, sink))
 
 
+def _snapshots(table: str) -> str:
+    return f"{table.rstrip('/')}/_snapshots"
+
+
+def _latest_snapshot(spark: SparkSession, table: str, schema: T.StructType) -> tuple[DataFrame | None, int]:
+    """The newest compacted snapshot of ``table`` and the last batch id it covers (-1 if none)."""
+    full = T.StructType(list(schema.fields) + [T.StructField("upto", T.LongType())])
+    try:
+        snaps = spark.read.schema(full).parquet(_snapshots(table))
+        upto = snaps.agg(F.max("upto")).first()[0]
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None, -1
+    if upto is None:
+        return None, -1
+    return snaps.filter(F.col("upto") == upto).drop("upto"), int(upto)
+
+
 def read_upserted(spark: SparkSession, table: str, schema: T.StructType, keys: list[str], order: str) -> DataFrame:
-    """The merged silver table: the winning row per key across all recorded batches."""
-    rows = read_batches(spark, table, schema).drop("batch_id")
+    """The merged silver table: the winning row per key over the newest snapshot and later batches.
+
+    Batches already folded into a snapshot are skipped by partition pruning
+    on ``batch_id``, so reading costs the snapshot plus recent batches, not
+    the whole history.
+    """
+    snapshot, upto = _latest_snapshot(spark, table, schema)
+    rows = read_batches(spark, table, schema).filter(F.col("batch_id") > upto).drop("batch_id")
+    if snapshot is not None:
+        rows = snapshot.unionByName(rows)
     return latest_per_key(rows, keys, [order])
 
 
+def compact_upserted(spark: SparkSession, table: str, schema: T.StructType, keys: list[str], order: str) -> int:
+    """Write the merged table as a snapshot covering every batch so far; return that batch id.
+
+    Run it between stream runs. Nothing is deleted: older batches stay as
+    the log, and readers simply start from the newest snapshot.
+    """
+    upto = read_batches(spark, table, schema).agg(F.max("batch_id")).first()[0]
+    if upto is None:
+        return -1
+    merged = read_upserted(spark, table, schema, keys, order)
+    merged.write.mode("overwrite").parquet(f"{_snapshots(table)}/upto={int(upto)}")
+    return int(upto)
+
+
 def upsert_generation_monthly(raw: DataFrame, table: str, checkpoint: str) -> Receipt:
     return upsert_latest(
         silver.generation_monthly_rows(raw), silver.MONTHLY_GENERATION_KEY, "_ingested_at", table, checkpoint

@@ -71,3 +71,25 @@ def test_restarts_add_nothing_and_lose_nothing(spark, odd):
     merged = jobs.read_upserted(spark, silver_table, silver.indicator_rows(
         spark.createDataFrame([], schema)).schema, silver.INDICATOR_KEY, "ingested_at")
     assert_same(merged, con, silver.SILVER_INDICATORS_SQL)
+
+
+def test_compaction_keeps_the_merged_table(spark, odd):
+    import glob
+    import shutil
+
+    from gridpanel.plans import silver
+
+    _, folders = _split_into_files(spark, odd, "indicator_landing", 3)
+    inbox = tempfile.mkdtemp(prefix="gridpanel-compact-inbox-")
+    work = tempfile.mkdtemp(prefix="gridpanel-compact-work-")
+    table, ck = f"{work}/silver", f"{work}/ck"
+    schema = SCHEMAS["indicator_landing"]
+    rows_schema = silver.indicator_rows(spark.createDataFrame([], schema)).schema
+    for i, folder in enumerate(folders):
+        for f in glob.glob(f"{folder}/*.parquet"):
+            shutil.copy(f, f"{inbox}/f{i}.parquet")
+        jobs.upsert_indicators(stream_files(spark, schema, inbox), table, ck)
+        if i == 1:
+            assert jobs.compact_upserted(spark, table, rows_schema, silver.INDICATOR_KEY, "ingested_at") >= 0
+    merged = jobs.read_upserted(spark, table, rows_schema, silver.INDICATOR_KEY, "ingested_at")
+    assert_same(merged, duck(odd), silver.SILVER_INDICATORS_SQL)
