@@ -55,11 +55,17 @@ def parse_year(text: str | Column) -> Column:
 
 
 def parse_month(text: str | Column) -> Column:
-    """Period text as a DATE: ``yyyy-MM-dd``, or ``yyyy-MM`` meaning its first day; else null."""
+    """Period text as a DATE: ``yyyy-MM-dd``, or ``yyyy-MM`` meaning its first day; else null.
+
+    The shape is checked with a strict pattern, then the text is cast, which
+    rejects impossible dates (month 13, February 30) and is much cheaper than
+    a formatter-based parse; the optimizer may copy this expression into
+    inferred filters, so its cost counts several times per row.
+    """
     t = col_of(text)
     return (
-        F.when(t.rlike(_ISO_DAY), F.try_to_date(t, "yyyy-MM-dd"))
-        .when(t.rlike(_ISO_MONTH), F.try_to_date(F.concat(t, F.lit("-01")), "yyyy-MM-dd"))
+        F.when(t.rlike(_ISO_DAY), t.try_cast("date"))
+        .when(t.rlike(_ISO_MONTH), F.concat(t, F.lit("-01")).try_cast("date"))
     )
 
 
