@@ -51,3 +51,50 @@ def test_http_status_is_not_retried(spark):
     reqs = spark.createDataFrame([(1, "/x")], "request_id long, request_path string")
     rows = http.fetch(reqs, server_error, sleep=lambda s: None).collect()
     assert rows[0].http_status == 500 and rows[0].attempts == 1
+
+
+def test_live_ingest_paths_land_bronze_and_landing(spark, tmp_path):
+    from gridpanel.plans import ingest
+
+    def energy_api(path: str) -> tuple[int, str]:
+        # Made-up energy API: one invented record per request.
+        dataset = path.split("?")[0].removeprefix("/v1/")
+        code = path.split("entity_code=")[1].split("&")[0]
+        year = path.split("start_date=")[1][:4]
+        rec = {"entity": "Aland", "entity_code": code, "is_aggregate_entity": False, "date": year,
+               "series": "Coal", "is_aggregate_series": False, "generation_twh": 1.0, "demand_twh": 2.0}
+        return 200, json.dumps({"data": [rec] if "generation" in dataset or "demand" in dataset else []})
+
+    codes = spark.createDataFrame([("ALD",)], "entity_code string")
+    paths = ingest.land_energy_from_api(codes, energy_api, str(tmp_path / "bronze"), first_year=2024,
+                                        sleep=lambda s: None)
+    assert len(paths) == 9
+    gen = spark.read.parquet(paths["bronze_electricity_generation_yearly"])
+    assert gen.columns[:4] == ["entity", "entity_code", "is_aggregate_entity", "date"]
+    assert gen.count() >= 1
+    assert spark.read.parquet(paths["bronze_installed_capacity_monthly"]).count() == 0
+
+    def indicator_api(path: str) -> tuple[int, str]:
+        # Made-up indicator API: a single page with one value and one null.
+        recs = [{"country": {"id": "AA", "value": "Aland"}, "date": "2020", "value": 3.0},
+                {"country": {"id": "AA", "value": "Aland"}, "date": "2021", "value": None}]
+        return 200, json.dumps([{"page": 1, "pages": 1}, recs])
+
+    ccodes = spark.createDataFrame([("AA",)], "country_code string")
+    landing = str(tmp_path / "landing")
+    ingest.land_indicators_from_api(ccodes, indicator_api, landing, str(tmp_path / "raw"), sleep=lambda s: None)
+    rows = spark.read.parquet(landing).collect()
+    assert len(rows) == 6 and {r.year for r in rows} == {2020}
+
+
+def test_http_errors_fail_the_energy_job(spark, tmp_path):
+    import pytest
+
+    from gridpanel.plans import ingest
+
+    def down(path):
+        return 503, "<html>busy</html>"
+
+    codes = spark.createDataFrame([("ALD",)], "entity_code string")
+    with pytest.raises(RuntimeError):
+        ingest.land_energy_from_api(codes, down, str(tmp_path / "bronze"), first_year=2026, sleep=lambda s: None)
