@@ -1,7 +1,6 @@
 """Governed views of the gold marts, per caller.
 
-The bindings mirror the published governance script: every mart is
-row-filtered by region entitlements on ``country_code``, except the growth
+Every mart is row-filtered by region entitlements on ``country_code``, except the growth
 transition mart, which has no code column and is filtered on
 ``country_name`` (so only grants that hold a name reveal its rows). Only
 the energy profile mart is masked.
@@ -173,3 +172,17 @@ SECURED_GROWTH_TRANSITION_SQL = _secured_sql(
     ["country_name", "year", "value", "prev_gdp", "gdp_growth_pct", "renewable_yoy_delta",
      "share_of_generation_pct"],
     "country_name")
+
+_SECURED_SQL = {
+    "gold_energy_profile": SECURED_ENERGY_PROFILE_SQL,
+    "gold_access_gap": SECURED_ACCESS_GAP_SQL,
+    "gold_generation_share": SECURED_GENERATION_SHARE_SQL,
+    "gold_capacity_per_capita": SECURED_CAPACITY_PER_CAPITA_SQL,
+    "gold_coal_decline_rate": SECURED_COAL_DECLINE_SQL,
+    "gold_growth_transition": SECURED_GROWTH_TRANSITION_SQL,
+}
+
+AUDIENCE_EXTRACTS_SQL = " UNION ALL ".join(
+    f"SELECT '{mart}' AS mart, principal, count(*) AS rows FROM ({sql}) GROUP BY principal"
+    for mart, sql in _SECURED_SQL.items()
+)

@@ -79,6 +79,7 @@ def test_audience_extracts_publish_every_mart(spark, sf001):
     manifest = g.audience_extracts(spark, sf001)
     marts = {r.mart for r in manifest.collect()}
     assert marts == set(g.BINDINGS)
+    assert_same(manifest, duck(sf001), g.AUDIENCE_EXTRACTS_SQL)
 
 
 def test_shuffled_path_matches_broadcast_path(spark, sf01):
