@@ -43,6 +43,26 @@ def build_session(
     return spark
 
 
+def scale_conf(input_bytes: int, total_cores: int, target_partition_bytes: int = 256 * 1024**2) -> dict[str, str]:
+    """Shuffle and scan sizing for a cluster run over ``input_bytes`` of input.
+
+    Sets the initial shuffle partition count so each partition holds about
+    ``target_partition_bytes`` of input (at least two waves of the cluster's
+    cores), lets adaptive execution coalesce small partitions to the same
+    advisory size and split skewed ones, and caps scan splits at the same
+    size, so no task's working set outgrows executor memory.
+    """
+    partitions = max(2 * total_cores, -(-input_bytes // target_partition_bytes))
+    size = str(target_partition_bytes)
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": size,
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(4 * target_partition_bytes),
+        "spark.sql.files.maxPartitionBytes": size,
+    }
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The session's checkpoint folder.
 
