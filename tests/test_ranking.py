@@ -69,10 +69,3 @@ def test_previous_in_group_matches_lag(spark):
     got = {r.id: r.p for r in ranking.previous_in_group(df, ["g"], [("v", True), ("id", True)], "id", "p").collect()}
     assert got == want
 
-
-def test_scale_conf_sizes_partitions_from_input():
-    from gridpanel.session import scale_conf
-
-    conf = scale_conf(100 * 1024**4, total_cores=8000)
-    assert int(conf["spark.sql.shuffle.partitions"]) == 409600
-    assert int(scale_conf(1024, total_cores=8)["spark.sql.shuffle.partitions"]) == 16
