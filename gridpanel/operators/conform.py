@@ -52,6 +52,24 @@ def latest_per_key(
     )
 
 
+def stamp(
+    df: DataFrame,
+    at_col: str = "_ingested_at",
+    at: Column | None = None,
+    source_col: str | None = None,
+    source: str | None = None,
+) -> DataFrame:
+    """Add lineage columns: the load time (``at``, default the query's start time) and a source label.
+
+    ``current_timestamp`` is fixed once per query, so every row of one load
+    carries the same time.
+    """
+    cols = {at_col: at if at is not None else F.current_timestamp()}
+    if source_col is not None:
+        cols[source_col] = F.lit(source)
+    return df.withColumns(cols)
+
+
 def fill_zero(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Replace null (and NaN) with 0 in the given numeric columns."""
     return df.fillna(0, subset=list(cols))

@@ -20,6 +20,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from gridpanel.operators.conform import stamp
 from gridpanel.operators.quality import DATASET_RULES, observe_rules
 from gridpanel.plans import gold, ingest, quality, silver
 from gridpanel.session import work_dir
@@ -51,7 +52,7 @@ def refresh(spark: SparkSession, base: str, out_dir: str) -> DataFrame:
     )
     raw_path = f"{out}/bronze/bronze_indicator_raw"
     landing = spark.read.schema(read_table(spark, base, "indicator_landing").schema).parquet(landing_path)
-    write_snapshot(landing.withColumn("dlt_ingested_at", F.current_timestamp()), raw_path)
+    write_snapshot(stamp(landing, "dlt_ingested_at"), raw_path)
     written += [("bronze", "indicator_landing", landing_path), ("bronze", "bronze_indicator_raw", raw_path)]
 
     # Conform.
