@@ -93,3 +93,15 @@ def test_compaction_keeps_the_merged_table(spark, odd):
             assert jobs.compact_upserted(spark, table, rows_schema, silver.INDICATOR_KEY, "ingested_at") >= 0
     merged = jobs.read_upserted(spark, table, rows_schema, silver.INDICATOR_KEY, "ingested_at")
     assert_same(merged, duck(odd), silver.SILVER_INDICATORS_SQL)
+
+
+def test_stream_table_reads_folder_tables(spark, odd):
+    from gridpanel.streaming.runner import stream_table
+
+    root = tempfile.mkdtemp(prefix="gridpanel-folder-tables-")
+    read_table(spark, odd, "indicator_landing").repartition(3).write.parquet(f"{root}/indicator_landing.parquet")
+    work = tempfile.mkdtemp(prefix="gridpanel-folder-work-")
+    schema = SCHEMAS["indicator_landing"]
+    receipt = jobs.append_landing(stream_table(spark, root, "indicator_landing", schema), f"{work}/t", f"{work}/ck")
+    assert receipt.rows == read_table(spark, odd, "indicator_landing").count()
+    assert_same(jobs.read_landing(spark, f"{work}/t", schema), duck(odd), streams.STREAM_INDICATOR_LANDING_SQL)
