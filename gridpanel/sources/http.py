@@ -96,7 +96,7 @@ def fetch(
                         error = str(err)[:500]
                         if tries < attempts:
                             sleep(waits[min(tries - 1, len(waits) - 1)])
-                out.append((rid, path, status, tries, dt.datetime.now(dt.UTC).replace(tzinfo=None), body, error))
+                out.append((rid, path, status, tries, pd.Timestamp.now(tz="UTC"), body, error))
                 if pause:
                     sleep(pause)
             yield pd.DataFrame(out, columns=[f.name for f in FETCHED.fields])

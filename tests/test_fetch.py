@@ -98,3 +98,19 @@ def test_http_errors_fail_the_energy_job(spark, tmp_path):
     codes = spark.createDataFrame([("ALD",)], "entity_code string")
     with pytest.raises(RuntimeError):
         ingest.land_energy_from_api(codes, down, str(tmp_path / "bronze"), first_year=2026, sleep=lambda s: None)
+
+
+def test_fetch_time_is_utc_in_any_session_zone(spark):
+    import datetime as dt
+
+    reqs = spark.createDataFrame([(1, "/x")], "request_id long, request_path string")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+        before = dt.datetime.now(dt.UTC)
+        row = http.fetch(reqs, lambda p: (200, "{}"), sleep=lambda s: None).selectExpr(
+            "unix_micros(fetched_at) AS us").first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    fetched = dt.datetime.fromtimestamp(row.us / 1e6, dt.UTC)
+    assert abs((fetched - before).total_seconds()) < 120
