@@ -8,16 +8,17 @@ The row filter is an equi-join, never a cross join. Every caller gets
 *access keys*: ``*`` for callers whose groups bypass the filter, otherwise
 ``=<value>`` for each value granted to one of its groups (deduplicated, so
 repeated grants never repeat a row). Every table row offers two keys, ``*``
-and ``=<its key column>``, and the join matches them. The access table is
-broadcast when a row count shows it is small. Otherwise both sides are
-shuffled, and the ``*`` key, which every row carries, is salted: the table
-side spreads rows over ``salt_buckets`` sub-keys by a hash of the row, and
-the access side is replicated once per sub-key.
+and ``=<its key column>``, and the join matches them. The join key also
+holds a salt: the table side spreads its rows over ``salt_buckets``
+sub-keys by a hash of the row and the access side is replicated once per
+sub-key, so the ``*`` key, which every row carries, never gathers in one
+task. The replicated access table is broadcast when a row count shows it
+is small; otherwise both sides are shuffled on the salted key.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame
@@ -115,7 +116,7 @@ def visible_rows(
 
 
 # Mask kinds: what a caller who is not an analyst sees instead of the value.
-MASKS: dict[str, object] = {
+MASKS: dict[str, Callable[[Column], Column]] = {
     "null": lambda c: F.lit(None).cast("double"),
     "thousands": lambda c: F.round(c, -3),
     "whole": lambda c: F.round(c, 0),
