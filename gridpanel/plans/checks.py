@@ -229,7 +229,7 @@ def name_join_losses(ind: DataFrame, yearly: DataFrame, standardized: DataFrame)
     counts = ind.filter(F.col("country_name").isNotNull()).groupBy("country_name").agg(
         F.count(F.lit(1)).alias("indicator_rows")
     )
-    energy_names = yearly.select("country_name").filter(F.col("country_name").isNotNull())
+    energy_names = yearly.select("country_name").filter(F.col("country_name").isNotNull()).distinct()
     lost = counts.join(energy_names, "country_name", "left_anti")
     std = standardized.filter(F.col("feed") == "indicator").select(
         F.col("raw_name").alias("country_name"), "country_code", F.col("country_name").alias("canonical"), "matched"
