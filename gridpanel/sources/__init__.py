@@ -1,0 +1 @@
+"""Raw-table scans, API fetches and payload decoding."""
