@@ -346,7 +346,11 @@ def fuel_mix(gen: DataFrame) -> DataFrame:
 
 
 def capacity_year_end(cap: DataFrame, p: DataFrame) -> DataFrame:
-    """Each fuel's capacity at its last reported month of the year, in watts per person, plus a total."""
+    """Each fuel's capacity at its last reported month of the year, in watts per person, plus a total.
+
+    ``p`` needs ``country_code, year, population``: the panel, or just its
+    population cells.
+    """
     rows = cap.filter(
         F.col("country_code").isNotNull() & F.col("date").isNotNull() & F.col("capacity_gw").isNotNull()
     )
@@ -375,7 +379,11 @@ def capacity_year_end(cap: DataFrame, p: DataFrame) -> DataFrame:
 
 
 def coal_monthly_change(gen_monthly: DataFrame, p: DataFrame) -> DataFrame:
-    """Monthly coal generation and share with changes from one and twelve calendar months before."""
+    """Monthly coal generation and share with changes from one and twelve calendar months before.
+
+    ``p`` needs ``country_code, year, gdp_per_capita``: the panel, or just its
+    GDP-per-capita cells.
+    """
     keys = ["country_name", "country_code"]
     rows = gen_monthly.filter(
         (F.col("energy_source") == F.lit("Coal")) & F.col("country_code").isNotNull() & F.col("date").isNotNull()
@@ -529,11 +537,13 @@ def fuel_mix_query(spark: SparkSession, base: str) -> DataFrame:
 
 
 def capacity_year_end_query(spark: SparkSession, base: str) -> DataFrame:
-    return capacity_year_end(silver.capacity_monthly_from(spark, base), _panel(spark, base))
+    population = panel_plan.indicator_cells_from(spark, base, ["population"])
+    return capacity_year_end(silver.capacity_monthly_from(spark, base), population)
 
 
 def coal_monthly_change_query(spark: SparkSession, base: str) -> DataFrame:
-    return coal_monthly_change(silver.generation_monthly_from(spark, base), _panel(spark, base))
+    gdp = panel_plan.indicator_cells_from(spark, base, ["gdp_per_capita"])
+    return coal_monthly_change(silver.generation_monthly_from(spark, base), gdp)
 
 
 def approx_share_quantiles_query(spark: SparkSession, base: str) -> DataFrame:
@@ -545,8 +555,7 @@ def emissions_fuel_split_query(spark: SparkSession, base: str) -> DataFrame:
 
 
 def capacity_additions_query(spark: SparkSession, base: str) -> DataFrame:
-    year_end = capacity_year_end(silver.capacity_monthly_from(spark, base), _panel(spark, base))
-    return capacity_additions(year_end)
+    return capacity_additions(capacity_year_end_query(spark, base))
 
 
 def indicator_coverage_query(spark: SparkSession, base: str) -> DataFrame:

@@ -109,6 +109,38 @@ def category_shares(gen: DataFrame) -> DataFrame:
     )
 
 
+def _indicator_rows(ind: DataFrame, aliases: DataFrame, metrics: list[str]) -> DataFrame:
+    """Matched indicator rows on the canonical code, one column per indicator (null elsewhere)."""
+    lookup = alias_lookup(aliases).select("name_key", F.col("country_code").alias("__code"))
+    return (
+        ind.withColumn("name_key", normalize_name("country_name"))
+        .join(lookup, "name_key", "inner")
+        .select(
+            F.col("__code").alias("country_code"),
+            "year",
+            F.try_to_timestamp("ingested_at", F.lit("yyyy-MM-dd'T'HH:mm:ss")).alias("__ts"),
+            *[F.when(F.col("indicator") == m, F.col("value")).alias(m) for m in metrics],
+        )
+    )
+
+
+def _cell(m: str) -> Column:
+    """The panel's cell rule: among rows with a value, the latest load wins, then the larger value."""
+    return F.max(F.when(F.col(m).isNotNull(), F.struct(F.col("__ts"), F.col(m).alias("v")))).alias(m)
+
+
+def indicator_cells(ind: DataFrame, aliases: DataFrame, metrics: list[str]) -> DataFrame:
+    """``country_code, year`` and the given indicators, exactly as the panel's cells hold them.
+
+    For lookups that need a few indicators, this avoids building the whole
+    panel (and scanning the energy feeds behind it).
+    """
+    rows = _indicator_rows(ind.filter(F.col("indicator").isin(*metrics)), aliases, metrics)
+    return rows.groupBy("country_code", "year").agg(*[_cell(m) for m in metrics]).select(
+        "country_code", "year", *[F.col(f"{m}.v").alias(m) for m in metrics]
+    )
+
+
 def country_year_panel(cy: DataFrame, shares: DataFrame, ind: DataFrame, aliases: DataFrame) -> DataFrame:
     """Wide country-by-year table on the energy country code.
 
@@ -119,22 +151,9 @@ def country_year_panel(cy: DataFrame, shares: DataFrame, ind: DataFrame, aliases
         "country_code", "year", F.col("_ingested_at").alias("__ts"), *CY_METRICS
     )
     s = shares.select("country_code", "year", F.col("country_name").alias("__share_name"), *SHARE_METRICS)
-    lookup = alias_lookup(aliases).select("name_key", F.col("country_code").alias("__code"))
-    i = (
-        ind.withColumn("name_key", normalize_name("country_name"))
-        .join(lookup, "name_key", "inner")
-        .select(
-            F.col("__code").alias("country_code"),
-            "year",
-            F.try_to_timestamp("ingested_at", F.lit("yyyy-MM-dd'T'HH:mm:ss")).alias("__ts"),
-            *[F.when(F.col("indicator") == m, F.col("value")).alias(m) for m in INDICATOR_METRICS],
-        )
-    )
+    i = _indicator_rows(ind, aliases, INDICATOR_METRICS)
     rows = c.unionByName(s, allowMissingColumns=True).unionByName(i, allowMissingColumns=True)
-    cells = [
-        F.max(F.when(F.col(m).isNotNull(), F.struct(F.col("__ts"), F.col(m).alias("v")))).alias(m)
-        for m in PANEL_METRICS
-    ]
+    cells = [_cell(m) for m in PANEL_METRICS]
     wide = rows.groupBy("country_code", "year").agg(F.max("__share_name").alias("__share_name"), *cells)
     named = wide.join(canonical_names(aliases), "country_code", "left")
     return named.select(
@@ -166,6 +185,10 @@ def renewable_share(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def indicator_cells_from(spark: SparkSession, base: str, metrics: list[str]) -> DataFrame:
+    return indicator_cells(silver.indicators_from(spark, base), read_table(spark, base, "country_aliases"), metrics)
+
+
 def panel_from(spark: SparkSession, base: str) -> DataFrame:
     return country_year_panel(
         silver.country_yearly_from(spark, base),
