@@ -37,6 +37,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from gridpanel.llm.components import connected_components
+from gridpanel.llm.packing import batches_of, by_part, mixed
 from gridpanel.llm.texts import read
 from gridpanel.session import checkpoint_root
 
@@ -46,11 +47,6 @@ CHUNK = 2_000_000  # shingles a task holds before it sends them on
 BLOCK = 256  # texts of a large cluster compared together
 
 
-def mixed(x: np.ndarray) -> np.ndarray:
-    x = (x ^ x >> np.uint64(32)) * np.uint64(0xD6E8FEB86659FD93)
-    return x ^ x >> np.uint64(29)
-
-
 def shingles(text: str) -> np.ndarray:
     """The distinct 64-bit hashes of a text's word 5-grams, ascending."""
     words = text.encode().lower().split()
@@ -74,26 +70,6 @@ def least_common(n: int) -> int:
 PACKED = "part int, source int, keys binary, counts binary, tokens binary, texts binary"
 
 
-def packed_batches(rows: Iterator[tuple], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
-    """``rows`` in record batches of about 16 MB."""
-    held, size = [], 0
-    for row in rows:
-        held.append(row)
-        size += sum(len(v) for v in row if isinstance(v, bytes)) + 64
-        if size > 16_000_000:
-            yield pa.RecordBatch.from_arrays([pa.array(c, t.type) for c, t in zip(zip(*held, strict=True), schema, strict=True)], schema=schema)
-            held, size = [], 0
-    if held:
-        yield pa.RecordBatch.from_arrays([pa.array(c, t.type) for c, t in zip(zip(*held, strict=True), schema, strict=True)], schema=schema)
-
-
-def by_part(part: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-    """Every value in ``part`` and the positions that have it, in their order."""
-    order = np.argsort(part, kind="stable")
-    values, starts = np.unique(part[order], return_index=True)
-    yield from zip(values.tolist(), np.split(order, starts[1:]), strict=True)
-
-
 def runs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Starts and lengths of runs of equal neighbours."""
     starts = np.flatnonzero(np.r_[True, values[1:] != values[:-1]]) if len(values) else np.empty(0, np.int64)
@@ -132,7 +108,7 @@ def spread(parts: int, schema: pa.Schema):
         if keys:
             yield from send(keys, sets)
 
-    return lambda batches: packed_batches(rows(batches), schema)
+    return lambda batches: batches_of(rows(batches), schema)
 
 
 def gathered(batches: Iterator[pa.RecordBatch]) -> dict[int, list[tuple]]:
@@ -176,7 +152,7 @@ def count_texts(parts: int, schema: pa.Schema):
                     tokens[at].tobytes(), texts[at].tobytes(),
                 )
 
-    return lambda batches: packed_batches(rows(batches), schema)
+    return lambda batches: batches_of(rows(batches), schema)
 
 
 # Per distinct text: set size and, if it may have a partner, its prefixes under two orders and all shared shingles.
@@ -207,7 +183,7 @@ def choose_prefixes(schema: pa.Schema):
                     yield key, n, None, None, None
             yield from ((key, n, None, None, None) for key, n in sizes.items())
 
-    return lambda batches: packed_batches(rows(batches), schema)
+    return lambda batches: batches_of(rows(batches), schema)
 
 
 def shingle_sets(texts: DataFrame) -> DataFrame:
