@@ -17,7 +17,6 @@ from gridpanel.functions.columns import (
     parse_month,
     parse_year,
     pct_change,
-    round_half_away,
     safe_div,
 )
 
@@ -38,6 +37,5 @@ __all__ = [
     "parse_month",
     "parse_year",
     "pct_change",
-    "round_half_away",
     "safe_div",
 ]

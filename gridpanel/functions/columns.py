@@ -28,9 +28,9 @@ INDICATOR_NAMES = {
     "SP.POP.TOTL": "population",
 }
 
-_WHOLE_NUMBER = r"^[0-9]+$"
-_ISO_DAY = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-_ISO_MONTH = r"^[0-9]{4}-[0-9]{2}$"
+_WHOLE_NUMBER = r"^[0-9]+\z"
+_ISO_DAY = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+_ISO_MONTH = r"^[0-9]{4}-[0-9]{2}\z"
 
 
 def col_of(c: str | Column) -> Column:
@@ -110,11 +110,6 @@ def iso_seconds(ts: str | Column) -> Column:
     return F.date_format(utc_wall, "yyyy-MM-dd'T'HH:mm:ss")
 
 
-def round_half_away(c: str | Column, digits: int) -> Column:
-    """Round with halves away from zero (Spark's ``round`` on doubles)."""
-    return F.round(col_of(c), digits)
-
-
 def contains_any(groups: str | Column, names: tuple[str, ...]) -> Column:
     """True when the array holds one of ``names``; null arrays and null elements grant nothing."""
     g = col_of(groups)

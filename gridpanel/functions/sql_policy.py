@@ -17,10 +17,15 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gridpanel.operators.policy import ANALYST_GROUPS, BYPASS_GROUPS
 
 
+# The registered function for each kind of mask.
+MASK_FUNCTIONS = {"null": "mask_sensitive_double", "thousands": "mask_gdp_double", "whole": "mask_share_pct_double"}
+
+
 def _in_groups(names: Sequence[str]) -> str:
     return " OR ".join(f"coalesce(array_contains(groups, '{g}'), false)" for g in names)
 
@@ -62,14 +67,13 @@ def publish_secured_view(
 
     ``masks`` maps a column to one of the registered mask functions. The
     row filter is applied in the same query, before the projection that
-    masks, so hidden rows never reach the masks.
+    masks, so hidden rows never reach the masks. Group names are passed as
+    values, never as SQL text.
     """
-    source = f"__{name}_source"
-    table.createOrReplaceTempView(source)
-    group_list = "array(" + ", ".join(f"'{g}'" for g in groups) + ")" if groups else "CAST(array() AS ARRAY<STRING>)"
-    cols = ", ".join(
-        f"{masks[c]}({c}, {group_list}) AS {c}" if masks and c in masks else c for c in table.columns
-    )
-    where = f"WHERE rls_region_filter({key_col}, {group_list})" if row_filter and key_col else ""
-    spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} AS SELECT {cols} FROM {source} {where}")
+    held = F.array(*(F.lit(g) for g in groups)).cast("array<string>")
+    seen = table.filter(F.call_function("rls_region_filter", F.col(key_col), held)) if row_filter and key_col else table
+    masks = masks or {}
+    seen.select(
+        *(F.call_function(masks[c], F.col(c), held).alias(c) if c in masks else F.col(c) for c in table.columns)
+    ).createOrReplaceTempView(name)
     return spark.table(name)

@@ -16,6 +16,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gridpanel.session import checkpoint_root
+
 
 def countries_only(df: DataFrame, flag: str = "is_aggregate_entity") -> DataFrame:
     """Keep rows whose aggregate-entity flag is false; a null flag is dropped too."""
@@ -52,6 +54,12 @@ def latest_per_key(
     )
 
 
+def computed_once(df: DataFrame) -> DataFrame:
+    """``df`` written to the session's checkpoint folder, for results that are read several times."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint()
+
+
 def stamp(
     df: DataFrame,
     at_col: str = "_ingested_at",

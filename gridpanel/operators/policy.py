@@ -12,8 +12,8 @@ and ``=<its key column>``, and the join matches them. The join key also
 holds a salt: the table side spreads its rows over ``salt_buckets``
 sub-keys by a hash of the row and the access side is replicated once per
 sub-key, so the ``*`` key, which every row carries, never gathers in one
-task. The replicated access table is broadcast when a row count shows it
-is small; otherwise both sides are shuffled on the salted key.
+task. Adaptive execution broadcasts the replicated access table when its
+measured size allows.
 """
 
 from __future__ import annotations
@@ -25,7 +25,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridpanel.functions import contains_any
-from gridpanel.operators.joins import fits
 
 # Groups whose members see exact values through masks.
 ANALYST_GROUPS = ("senior_analysts", "europe_analysts", "americas_analysts")
@@ -44,22 +43,27 @@ def caller_flags(callers: DataFrame) -> DataFrame:
     )
 
 
-def caller_grants(callers: DataFrame, entitlements: DataFrame, broadcast_rows: int = 1_000_000) -> DataFrame:
+def spread_of(df: DataFrame) -> int:
+    """Sub-keys for a hot join key: as many as the session's shuffle partitions, which follow the data's size."""
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def caller_grants(callers: DataFrame, entitlements: DataFrame) -> DataFrame:
     """Distinct ``principal, country_code`` granted through the caller's groups (text kept as granted).
 
-    The join key (a group name) has only a handful of values, so a shuffle
-    join would put each group's grants in one task; the memberships side
-    (callers times their groups) is broadcast instead once a count shows it
-    is small, and the grants are never shuffled for the join.
+    The join key (a group name) has only a handful of values, so grants are
+    spread over sub-keys by country, and memberships repeated for each.
     """
+    salts = spread_of(callers)
     memberships = (
         callers.select("principal", F.explode(F.array_distinct("groups")).alias("analyst_group"))
         .filter(F.col("analyst_group").isNotNull())
     )
-    if fits(memberships, broadcast_rows):
-        memberships = F.broadcast(memberships)
-    grants = entitlements.select("analyst_group", "country_code")
-    return grants.join(memberships, "analyst_group").select("principal", "country_code").distinct()
+    repeated = memberships.withColumn("__salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    grants = entitlements.select(
+        "analyst_group", "country_code", F.pmod(F.xxhash64("country_code"), F.lit(salts)).cast("int").alias("__salt")
+    )
+    return grants.join(repeated, ["analyst_group", "__salt"]).select("principal", "country_code").distinct()
 
 
 def access_keys(callers: DataFrame, entitlements: DataFrame, filtered: bool = True) -> DataFrame:
@@ -83,19 +87,16 @@ def visible_rows(
     table: DataFrame,
     access: DataFrame,
     key_col: str | None,
-    salt_buckets: int = 16,
-    broadcast_rows: int = 1_000_000,
+    salt_buckets: int | None = None,
 ) -> DataFrame:
     """``principal, is_analyst`` plus every column of each row the caller may see.
 
     With ``key_col`` None only the bypass key is offered. Identical table
-    rows stay repeated; each visible row appears once per caller. When the
-    access table is measured to hold at most ``broadcast_rows`` rows it is
-    broadcast and the table is never shuffled; otherwise both sides are
-    shuffled on the salted key. The salt is part of the join key either way,
-    so the join stays an equi-join even when every caller holds only the
-    bypass key.
+    rows stay repeated; each visible row appears once per caller. The salt
+    is part of the join key, so the join stays an equi-join even when every
+    caller holds only the bypass key.
     """
+    salt_buckets = salt_buckets or spread_of(table)
     cols = table.columns
     keys = [F.lit(BYPASS_KEY)]
     if key_col is not None:
@@ -110,8 +111,6 @@ def visible_rows(
         F.col("access_key").alias("__key"),
         F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1))).alias("__salt"),
     )
-    if fits(spread, broadcast_rows):
-        spread = F.broadcast(spread)
     return offered.join(spread, ["__key", "__salt"]).select("principal", "is_analyst", *cols)
 
 
@@ -144,11 +143,10 @@ def secure(
     policy: Policy,
     callers: DataFrame,
     entitlements: DataFrame,
-    salt_buckets: int = 16,
-    broadcast_rows: int = 1_000_000,
+    salt_buckets: int | None = None,
 ) -> DataFrame:
     """Each caller's governed copy of ``table``: rows filtered first, then columns masked."""
     access = access_keys(callers, entitlements, filtered=policy.row_key is not None)
-    rows = visible_rows(table, access, policy.row_key, salt_buckets, broadcast_rows)
+    rows = visible_rows(table, access, policy.row_key, salt_buckets)
     out = [masked(c, policy.masks[c]) if c in policy.masks else F.col(c) for c in table.columns]
     return rows.select("principal", *out)

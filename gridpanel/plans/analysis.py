@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from gridpanel.functions import FOSSIL_FUELS, LEAF_FUELS, month_index, parse_year, pct_change, safe_div
 from gridpanel.operators import ranking
-from gridpanel.operators.conform import countries_only, latest_per_key, leaf_series
+from gridpanel.operators.conform import computed_once, countries_only, latest_per_key, leaf_series
 from gridpanel.operators.stats import ols_slope, pearson, r_squared
 from gridpanel.operators.timeseries import value_at_offset
 from gridpanel.plans import panel as panel_plan
@@ -77,7 +77,10 @@ def missing_values_fill(p: DataFrame) -> DataFrame:
 
 def wealth_quadrants(p: DataFrame) -> DataFrame:
     """High or low income by high or low renewable share against each year's medians."""
-    rows = p.filter(F.col("gdp_per_capita").isNotNull() & F.col("renewable_share_pct").isNotNull())
+    rows = computed_once(
+        p.filter(F.col("gdp_per_capita").isNotNull() & F.col("renewable_share_pct").isNotNull())
+        .select("country_code", "year", "gdp_per_capita", "renewable_share_pct")
+    )
     med = ranking.median(rows, ["year"], "gdp_per_capita", "__mg").join(
         ranking.median(rows, ["year"], "renewable_share_pct", "__mr"), "year"
     )
@@ -104,6 +107,7 @@ def wealth_vs_renewables(p: DataFrame) -> DataFrame:
 
 def access_gap_ranking(p: DataFrame) -> DataFrame:
     """Countries ranked each year by the share of people without electricity."""
+    p = computed_once(p.select("country_code", "year", "electricity_access", "renewable_share_pct"))
     med = ranking.median(p, ["year"], "renewable_share_pct", "__med")
     rows = p.filter(F.col("electricity_access").isNotNull()).withColumn(
         "access_gap", F.lit(100.0) - F.col("electricity_access")
@@ -173,7 +177,8 @@ def demand_vs_emissions(p: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("year_n"),
         pearson("demand_twh", "total_emissions_mtco2").alias("year_correlation"),
     )
-    return rows.join(per_year, "year").select(
+    # One row per calendar year, so the broadcast stays small.
+    return rows.join(F.broadcast(per_year), "year").select(
         "country_code",
         "year",
         "demand_twh",
@@ -196,7 +201,7 @@ def carbon_efficiency(p: DataFrame) -> DataFrame:
         safe_div(F.col("gdp_per_capita"), F.col("energy_use_per_capita")).alias("gdp_per_kgoe"),
         "co2_intensity_gco2_per_kwh",
     )
-    ranked = ranking.dense_rank(rows, ["year"], [("gdp_per_tonne_co2", False)], "efficiency_rank")
+    ranked = ranking.dense_rank(computed_once(rows), ["year"], [("gdp_per_tonne_co2", False)], "efficiency_rank")
     return ranked.select(
         "country_code", "year", "gdp_per_tonne_co2", "gdp_per_kgoe", "efficiency_rank", "co2_intensity_gco2_per_kwh"
     )
@@ -379,7 +384,7 @@ def capacity_year_end(cap: DataFrame, p: DataFrame) -> DataFrame:
 
 
 def coal_monthly_change(gen_monthly: DataFrame, p: DataFrame) -> DataFrame:
-    """Monthly coal generation and share with changes from one and twelve calendar months before.
+    """Monthly coal generation and share with changes from the same day one and twelve months before.
 
     ``p`` needs ``country_code, year, gdp_per_capita``: the panel, or just its
     GDP-per-capita cells.
@@ -388,16 +393,16 @@ def coal_monthly_change(gen_monthly: DataFrame, p: DataFrame) -> DataFrame:
     rows = gen_monthly.filter(
         (F.col("energy_source") == F.lit("Coal")) & F.col("country_code").isNotNull() & F.col("date").isNotNull()
     ).select(*keys, "date", F.col("generation_twh").alias("coal_twh"),
-             F.col("share_of_generation_pct").alias("coal_share_pct"), month_index("date").alias("__m"))
+             F.col("share_of_generation_pct").alias("coal_share_pct"), (month_index("date") * 31 + F.day("date")).alias("__day"))
     out = rows.select(
         *keys,
         "date",
         "coal_twh",
         "coal_share_pct",
-        (F.col("coal_twh") - value_at_offset(keys, "__m", "coal_twh", 1)).alias("mom_delta_twh"),
-        (F.col("coal_share_pct") - value_at_offset(keys, "__m", "coal_share_pct", 1)).alias("mom_delta_pct"),
-        (F.col("coal_twh") - value_at_offset(keys, "__m", "coal_twh", 12)).alias("yoy_delta_twh"),
-        (F.col("coal_share_pct") - value_at_offset(keys, "__m", "coal_share_pct", 12)).alias("yoy_delta_pct"),
+        (F.col("coal_twh") - value_at_offset(keys, "__day", "coal_twh", 31)).alias("mom_delta_twh"),
+        (F.col("coal_share_pct") - value_at_offset(keys, "__day", "coal_share_pct", 31)).alias("mom_delta_pct"),
+        (F.col("coal_twh") - value_at_offset(keys, "__day", "coal_twh", 12 * 31)).alias("yoy_delta_twh"),
+        (F.col("coal_share_pct") - value_at_offset(keys, "__day", "coal_share_pct", 12 * 31)).alias("yoy_delta_pct"),
         F.year("date").alias("year"),
     )
     gdp = p.select("country_code", "year", "gdp_per_capita")

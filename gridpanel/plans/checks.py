@@ -348,7 +348,7 @@ def reporting_coverage(feeds: dict[str, DataFrame]) -> DataFrame:
     )
 
 
-def approx_reporting_entities(feeds: dict[str, DataFrame], rsd: float = 0.02) -> DataFrame:
+def approx_reporting_entities(feeds: dict[str, DataFrame], rsd: float = 0.01) -> DataFrame:
     """Approximate distinct reporting countries per dataset and year (HyperLogLog++, mergeable)."""
     rows = None
     for name, df in feeds.items():

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from gridpanel.functions import pct_change, safe_div
 from gridpanel.operators import ranking
-from gridpanel.operators.conform import fill_zero
+from gridpanel.operators.conform import computed_once, fill_zero
 from gridpanel.operators.ordering import with_position
 from gridpanel.operators.timeseries import previous_row
 from gridpanel.plans import silver
@@ -89,8 +89,10 @@ def coal_decline_rate(gen: DataFrame) -> DataFrame:
     numbered with a distributed sort; coded countries, whose groups hold a
     handful of years, use an ordinary window.
     """
-    coal = gen.filter(F.col("energy_source") == F.lit("Coal")).select(
-        "country_code", "country_name", "year", "share_of_generation_pct"
+    coal = computed_once(
+        gen.filter(F.col("energy_source") == F.lit("Coal")).select(
+            "country_code", "country_name", "year", "share_of_generation_pct"
+        )
     )
     coded = previous_row(
         coal.filter(F.col("country_code").isNotNull()),

@@ -8,10 +8,13 @@ the energy profile mart is masked.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridpanel.operators.policy import Policy, caller_flags, caller_grants, secure
+from gridpanel.functions.sql_policy import MASK_FUNCTIONS, publish_secured_view, register_policy_functions
+from gridpanel.operators.policy import ANALYST_GROUPS, BYPASS_GROUPS, Policy, caller_flags, caller_grants, secure
 from gridpanel.plans import gold
 from gridpanel.sinks import publish_per_caller
 from gridpanel.session import work_dir
@@ -73,6 +76,20 @@ def secured_growth_transition(spark: SparkSession, base: str) -> DataFrame:
     return _secured(spark, base, "gold_growth_transition")
 
 
+def energy_profile_by_group(spark: SparkSession, base: str) -> DataFrame:
+    """The energy profile as each group with special rights sees it through the SQL policy functions."""
+    register_policy_functions(spark, read_table(spark, base, "entitlements"))
+    profile = gold.gold_energy_profile(spark, base)
+    policy = BINDINGS["gold_energy_profile"]
+    masks = {c: MASK_FUNCTIONS[kind] for c, kind in policy.masks.items()}
+    seen = [
+        publish_secured_view(spark, profile, f"energy_profile_{group}", [group], policy.row_key, masks)
+        .select(F.lit(group).alias("analyst_group"), "*")
+        for group in sorted({*ANALYST_GROUPS, *BYPASS_GROUPS})
+    ]
+    return reduce(DataFrame.unionByName, seen)
+
+
 def masked_profile_unfiltered(spark: SparkSession, base: str) -> DataFrame:
     policy = BINDINGS["gold_energy_profile"].without_row_filter()
     return _secured(spark, base, "gold_energy_profile", policy)

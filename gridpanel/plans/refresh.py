@@ -22,13 +22,24 @@ from pyspark.sql import functions as F
 
 from gridpanel.operators.conform import stamp
 from gridpanel.operators.quality import DATASET_RULES, observe_rules
-from gridpanel.plans import gold, ingest, quality, silver
+from gridpanel.plans import gold, ingest, panel, quality, silver
 from gridpanel.session import work_dir
-from gridpanel.sinks import write_snapshot
+from gridpanel.sinks import append_rows, write_snapshot
 from gridpanel.sources import payloads
 from gridpanel.sources.tables import read_table
 
 
+# Energy feeds that arrive as tables, and the bronze table that collects each with the decoded responses.
+FEED_TABLES = {
+    "generation_monthly": "bronze_electricity_generation_monthly",
+    "generation_yearly": "bronze_electricity_generation_yearly",
+    "capacity_monthly": "bronze_installed_capacity_monthly",
+    "emissions_yearly": "bronze_power_sector_emissions_yearly",
+    "intensity_yearly": "bronze_carbon_intensity_yearly",
+    "demand_yearly": "bronze_electricity_demand_yearly",
+}
+
+
 def _count(spark: SparkSession, layer: str, table: str, path: str) -> DataFrame:
     return spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows")).select(
         F.lit(layer).alias("layer"), F.lit(table).alias("table"), "rows"
@@ -44,6 +55,10 @@ def refresh(spark: SparkSession, base: str, out_dir: str) -> DataFrame:
     energy = ingest.land_energy_bronze(
         payloads.decode_energy(read_table(spark, base, "energy_responses")), f"{out}/bronze"
     )
+    for feed, table in FEED_TABLES.items():
+        rows = read_table(spark, base, feed)
+        append_rows(rows.select(*spark.read.parquet(energy[table]).columns), energy[table])
+    feeds = {feed: spark.read.parquet(energy[table]) for feed, table in FEED_TABLES.items()}
     written += [("bronze", t, p) for t, p in energy.items()]
     landing_path = f"{out}/bronze/indicator_landing"
     write_snapshot(read_table(spark, base, "indicator_landing"), landing_path)
@@ -58,10 +73,12 @@ def refresh(spark: SparkSession, base: str, out_dir: str) -> DataFrame:
     # Conform.
     bronze_raw = spark.read.parquet(raw_path).drop("dlt_ingested_at")
     conformed = {
-        "silver_country_yearly": silver.country_yearly_from(spark, base),
-        "silver_generation_yearly": silver.generation_yearly_from(spark, base),
-        "silver_generation_monthly": silver.generation_monthly_from(spark, base),
-        "silver_capacity_monthly": silver.capacity_monthly_from(spark, base),
+        "silver_country_yearly": silver.country_yearly(
+            feeds["intensity_yearly"], feeds["demand_yearly"], feeds["emissions_yearly"]
+        ),
+        "silver_generation_yearly": silver.generation_yearly(feeds["generation_yearly"]),
+        "silver_generation_monthly": silver.generation_monthly(feeds["generation_monthly"]),
+        "silver_capacity_monthly": silver.capacity_monthly(feeds["capacity_monthly"]),
         "silver_indicators": silver.indicators(bronze_raw),
     }
     counts = []
@@ -97,6 +114,9 @@ def refresh(spark: SparkSession, base: str, out_dir: str) -> DataFrame:
         "gold_capacity_per_capita": gold.capacity_per_capita(stored["silver_capacity_monthly"], ind),
         "gold_coal_decline_rate": gold.coal_decline_rate(gen),
         "gold_growth_transition": gold.growth_transition(ind, gen),
+        "country_year_panel": panel.country_year_panel(
+            stored["silver_country_yearly"], panel.category_shares(gen), ind, read_table(spark, base, "country_aliases")
+        ),
     }
     for name, df in marts.items():
         path = f"{out}/gold/{name}"

@@ -8,11 +8,17 @@ target.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 
 def write_snapshot(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Replace the table at ``path`` with the current result of ``df``."""
+    """Replace the table at ``path`` with the current result of ``df``.
+
+    Rows of a partitioned table are brought together by partition first, so
+    each task writes few folders; adaptive execution splits large partitions
+    over as many tasks as their measured size needs.
+    """
+    if partition_by:
+        df = df.hint("rebalance", *partition_by)
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -36,19 +42,11 @@ def append_rows(df: DataFrame, path: str) -> None:
     df.write.mode("append").parquet(path)
 
 
-def publish_per_caller(secured: DataFrame, path: str, spread: int = 8) -> None:
+def publish_per_caller(secured: DataFrame, path: str) -> None:
     """Write a governed result as one folder per caller (``principal=<name>``).
 
     Each caller's folder is a separate extract; storage permissions on those
     folders, granted by the platform, make each one readable only by its
-    caller. Rows are clustered by caller and a hash of the row before
-    writing, so each task writes few folders while a caller who sees every
-    row is still written by ``spread`` tasks rather than one.
+    caller.
     """
-    bucket = F.pmod(F.xxhash64(*[F.col(c) for c in secured.columns]), F.lit(spread))
-    (
-        secured.repartition(F.col("principal"), bucket)
-        .write.mode("overwrite")
-        .partitionBy("principal")
-        .parquet(path)
-    )
+    write_snapshot(secured, path, ["principal"])

@@ -21,8 +21,7 @@ from gridpanel.streaming.runner import (
     batch_writer,
     latest_batch_rows,
     read_batches,
-    run_until_caught_up,
-    start_available_now,
+    run_available_now,
     write_batch,
 )
 
@@ -31,7 +30,7 @@ from gridpanel.streaming.runner import (
 
 def append_landing(records: DataFrame, table: str, checkpoint: str) -> Receipt:
     """Append streamed landing records to ``table`` exactly once; report rows and final offsets."""
-    return run_until_caught_up(start_available_now(records, checkpoint, batch_writer(table)))
+    return run_available_now(records, checkpoint, batch_writer(table))
 
 
 def read_landing(spark: SparkSession, table: str, schema: T.StructType) -> DataFrame:
@@ -49,15 +48,17 @@ def decode_to_bronze(responses: DataFrame, bronze_root: str, checkpoint: str) ->
     """
     decoded = payloads.decode_energy(responses)
 
-    def sink(df: DataFrame, batch_id: int) -> None:
+    def sink(df: DataFrame, batch_id: int) -> int:
         df.persist()
         try:
-            for dataset, table in payloads.ENERGY_DATASETS.items():
+            return sum(
                 write_batch(df.filter(F.col("dataset") == dataset), f"{bronze_root.rstrip('/')}/{table}", batch_id)
+                for dataset, table in payloads.ENERGY_DATASETS.items()
+            )
         finally:
             df.unpersist()
 
-    return run_until_caught_up(start_available_now(decoded, checkpoint, sink))
+    return run_available_now(decoded, checkpoint, sink)
 
 
 def read_bronze(spark: SparkSession, bronze_root: str) -> DataFrame:
@@ -93,10 +94,10 @@ def upsert_latest(rows: DataFrame, keys: list[str], order: str, table: str, chec
     order, and a late older load never replaces a newer one.
     """
 
-    def sink(df: DataFrame, batch_id: int) -> None:
-        write_batch(latest_per_key(df, keys, [order]), table, batch_id)
+    def sink(df: DataFrame, batch_id: int) -> int:
+        return write_batch(latest_per_key(df, keys, [order]), table, batch_id)
 
-    return run_until_caught_up(start_available_now(rows, checkpoint, sink))
+    return run_available_now(rows, checkpoint, sink)
 
 
 def _snapshots(table: str) -> str:
@@ -179,7 +180,7 @@ def running_quality_counts(landing: DataFrame, table: str, checkpoint: str) -> R
             F.count_if(~F.col("c.ok")).alias("failed"),
         )
     )
-    return run_until_caught_up(start_available_now(counted, checkpoint, batch_writer(table), "update"))
+    return run_available_now(counted, checkpoint, batch_writer(table), "update")
 
 
 QUALITY_COUNTS = T.StructType(
@@ -197,22 +198,20 @@ def read_quality_counts(spark: SparkSession, table: str) -> DataFrame:
 
 
 def hourly_volume(feeds: dict[str, DataFrame], table: str, checkpoint: str) -> Receipt:
-    """Keep running row counts per dataset, load hour and entity as a stateful aggregation.
+    """Store every batch's row counts per dataset, load hour and entity.
 
-    Late or out-of-order rows still update their own hour (no watermark
-    drops anything); ``read_hourly_volume`` folds entities into the final
-    per-hour counts.
+    No state is kept between batches: late or out-of-order rows add to their
+    own hour when ``read_hourly_volume`` sums the batches.
     """
     rows = None
     for name, df in feeds.items():
-        part = df.select(
-            F.lit(name).alias("dataset"),
-            F.window("_ingested_at", "1 hour").start.alias("window_start"),
-            "entity",
-        )
+        part = df.select(F.lit(name).alias("dataset"), F.date_trunc("hour", "_ingested_at").alias("window_start"), "entity")
         rows = part if rows is None else rows.unionByName(part)
-    counted = rows.groupBy("dataset", "window_start", "entity").agg(F.count(F.lit(1)).alias("rows"))
-    return run_until_caught_up(start_available_now(counted, checkpoint, batch_writer(table), "update"))
+
+    def sink(df: DataFrame, batch_id: int) -> int:
+        return write_batch(df.groupBy("dataset", "window_start", "entity").agg(F.count(F.lit(1)).alias("rows")), table, batch_id)
+
+    return run_available_now(rows, checkpoint, sink)
 
 
 HOURLY_COUNTS = T.StructType(
@@ -226,7 +225,9 @@ HOURLY_COUNTS = T.StructType(
 
 
 def read_hourly_volume(spark: SparkSession, table: str) -> DataFrame:
-    per_entity = latest_batch_rows(read_batches(spark, table, HOURLY_COUNTS), ["dataset", "window_start", "entity"])
+    per_entity = (
+        read_batches(spark, table, HOURLY_COUNTS).groupBy("dataset", "window_start", "entity").agg(F.sum("rows").alias("rows"))
+    )
     return per_entity.groupBy("dataset", "window_start").agg(
         F.sum("rows").alias("rows"), F.count("entity").alias("distinct_entities")
     )

@@ -9,14 +9,12 @@ never duplicates or loses rows.
 
 from __future__ import annotations
 
-import os
 from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming import StreamingQuery
 
 
 def stream_files(
@@ -24,76 +22,79 @@ def stream_files(
     schema: T.StructType,
     directory: str,
     glob: str | None = None,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int = 1000,
 ) -> DataFrame:
     """A stream of the Parquet files arriving in ``directory`` (optionally only names matching ``glob``)."""
     reader = spark.readStream.schema(schema)
     if glob:
         reader = reader.option("pathGlobFilter", glob)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(directory)
+    return reader.option("maxFilesPerTrigger", str(max_files_per_trigger)).parquet(directory)
 
 
 def stream_table(spark: SparkSession, base: str, name: str, schema: T.StructType, **kw) -> DataFrame:
-    """Stream table ``name`` stored under ``base`` either as a folder or as one ``<name>.parquet`` file."""
-    path = f"{base.rstrip('/')}/{name}.parquet"
-    if os.path.isdir(path):
-        return stream_files(spark, schema, path, **kw)
-    return stream_files(spark, schema, base, glob=f"{name}.parquet", **kw)
+    """Stream table ``name`` stored under ``base`` either as a folder or as one ``<name>.parquet`` file.
+
+    The path is a pattern that only this name matches, so Spark's own file
+    system resolves it to a folder or a file, wherever ``base`` lies.
+    """
+    return stream_files(spark, schema, f"{base.rstrip('/')}/{name}[.]parquet", **kw)
 
 
 @dataclass(frozen=True)
 class Receipt:
-    """What one run of a stream wrote: input rows over all its batches and the final source offsets."""
+    """What one run of a stream wrote: rows over all its batches and the final source offsets."""
 
     rows: int
     batches: int
     end_offsets: list
 
 
-def run_until_caught_up(query: StreamingQuery) -> Receipt:
-    """Wait for an available-now query to finish; stop it and re-raise if it fails."""
-    try:
-        query.awaitTermination()
-    except Exception:
-        query.stop()
-        raise
-    finally:
-        if query.isActive:
-            query.stop()
-    progress = query.recentProgress
-    rows = sum(int(p.get("numInputRows", 0)) for p in progress)
-    ends = [s.get("endOffset") for s in progress[-1]["sources"]] if progress else []
-    return Receipt(rows=rows, batches=sum(1 for p in progress if p.get("numInputRows", 0)), end_offsets=ends)
-
-
-def write_batch(df: DataFrame, table: str, batch_id: int) -> None:
-    """Write one micro-batch to ``<table>/batch_id=<id>``, replacing it if the batch is replayed."""
-    df.write.mode("overwrite").parquet(f"{table.rstrip('/')}/batch_id={batch_id}")
+def write_batch(df: DataFrame, table: str, batch_id: int) -> int:
+    """Write one micro-batch to ``<table>/batch_id=<id>``, replacing it if replayed; return its rows."""
+    path = f"{table.rstrip('/')}/batch_id={batch_id}"
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path).count()
 
 
-def batch_writer(table: str) -> Callable[[DataFrame, int], None]:
-    def write(df: DataFrame, batch_id: int) -> None:
-        write_batch(df, table, batch_id)
+def batch_writer(table: str) -> Callable[[DataFrame, int], int]:
+    def write(df: DataFrame, batch_id: int) -> int:
+        return write_batch(df, table, batch_id)
 
     return write
 
 
-def start_available_now(
+def run_available_now(
     stream: DataFrame,
     checkpoint: str,
-    sink: Callable[[DataFrame, int], None],
+    sink: Callable[[DataFrame, int], int],
     output_mode: str = "append",
-) -> StreamingQuery:
-    """Start ``stream`` into a ``foreachBatch`` sink, processing everything available, then stop."""
-    return (
+) -> Receipt:
+    """Run ``stream`` into ``sink`` until everything available is processed.
+
+    ``sink`` gets every micro-batch and returns the rows it wrote. They are
+    counted per batch here, since a query's progress reports only reach back
+    a limited number of batches.
+    """
+    written: dict[int, int] = {}
+
+    def counted(df: DataFrame, batch_id: int) -> None:
+        written[batch_id] = sink(df, batch_id)
+
+    query = (
         stream.writeStream.outputMode(output_mode)
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(sink)
+        .foreachBatch(counted)
         .trigger(availableNow=True)
         .start()
     )
+    try:
+        query.awaitTermination()
+    finally:
+        if query.isActive:
+            query.stop()
+    last = query.lastProgress
+    ends = [s.get("endOffset") for s in last["sources"]] if last else []
+    return Receipt(rows=sum(written.values()), batches=sum(1 for n in written.values() if n), end_offsets=ends)
 
 
 def read_batches(spark: SparkSession, table: str, schema: T.StructType) -> DataFrame:

@@ -82,7 +82,7 @@ def test_audience_extracts_publish_every_mart(spark, sf001):
     assert_same(manifest, duck(sf001), g.AUDIENCE_EXTRACTS_SQL)
 
 
-def test_shuffled_path_matches_broadcast_path(spark, sf01):
+def test_result_does_not_depend_on_the_salt(spark, sf01):
     from gridpanel.plans import gold
     from gridpanel.sources.tables import read_table
 
@@ -90,7 +90,7 @@ def test_shuffled_path_matches_broadcast_path(spark, sf01):
     callers, grants = read_table(spark, sf01, "callers"), read_table(spark, sf01, "entitlements")
     policy = g.BINDINGS["gold_energy_profile"]
     small = sorted(map(tuple, secure(mart, policy, callers, grants).collect()), key=repr)
-    salted = sorted(map(tuple, secure(mart, policy, callers, grants, broadcast_rows=0).collect()), key=repr)
+    salted = sorted(map(tuple, secure(mart, policy, callers, grants, salt_buckets=3).collect()), key=repr)
     assert small == salted
 
 
