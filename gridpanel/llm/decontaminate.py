@@ -96,16 +96,26 @@ class Matcher:
     def find(self, text: str) -> list[tuple[int, int, int, int]]:
         """(item id, distance, first word, end word) for every item in ``text``."""
         best: dict[int, tuple[int, int, int]] = {}
+        exact: set[int] = set()
         tried: set[tuple[int, int]] = set()
         for last, places in self.automaton.iter(text):
-            for i, a, b in places:
-                item_id, item, budget, cuts = self.items[i]
-                start = last + 1 - b
-                if (i, start) in tried or not self.likely(text, last + 1, item, b, budget, cuts):
+            for i, _, b in places:
+                if i in exact:
                     continue
-                tried.add((i, start))
-                low = max(0, start - budget)
-                window = text[low : start + len(item) + budget]
+                _, item, budget, cuts = self.items[i]
+                # Starts that lie close together are verified in one window.
+                near = (last + 1 - b) // (budget + 1)
+                if (i, near) in tried or not self.likely(text, last + 1, item, b, budget, cuts):
+                    continue
+                if (i, None) not in tried:
+                    tried.add((i, None))
+                    if (start := text.find(item)) >= 0:
+                        best[i] = (0, start, start + len(item))
+                        exact.add(i)
+                        continue
+                tried.add((i, near))
+                low = max(0, near * (budget + 1) - budget)
+                window = text[low : (near + 1) * (budget + 1) + len(item) + budget]
                 if hit := best_end(item, window, budget):
                     distance, end = hit
                     back = best_end(item[::-1], window[:end][::-1], budget)
