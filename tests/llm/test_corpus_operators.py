@@ -65,8 +65,9 @@ def test_components_of_a_long_chain_and_a_star(spark):
     assert found == {i: 0 for i in range(61)} | {i: 100 for i in range(100, 130)}
 
 
-def test_removed_passages_equal_brute_force(spark, texts):
-    docs = documents(spark, texts)
+def test_removed_passages_equal_brute_force(spark, texts, tmp_path):
+    documents(spark, texts).write.parquet(str(tmp_path / "docs"))  # rows need a fixed position
+    docs = spark.read.parquet(str(tmp_path / "docs"))
     data = {r.doc_id: (r.text or "").encode() for r in docs.collect()}
     length = repeats.LENGTH
     seen = Counter(d[i : i + length] for d in data.values() for i in range(len(d) - length + 1))
