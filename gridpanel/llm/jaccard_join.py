@@ -43,7 +43,7 @@ from gridpanel.session import checkpoint_root
 
 WORDS = 5
 FACTORS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93, 0xA0761D6478BD642F], np.uint64)
-CHUNK = 2_000_000  # shingles a task holds before it sends them on
+CHUNK = 1_000_000  # shingles a task holds before it sends them on
 BLOCK = 256  # texts of a large cluster compared together
 
 

@@ -37,8 +37,8 @@ from gridpanel.llm.texts import map_texts, read
 
 BLANK = "▁"
 # Bounds on what a worker remembers; beyond them it starts afresh.
-KEPT_WORDS = 700_000
-KEPT_PAIRS = 800_000
+KEPT_WORDS = 200_000
+KEPT_PAIRS = 300_000
 
 
 class Transducer:
