@@ -38,6 +38,7 @@ from gridpanel.llm.texts import map_texts, read
 BLANK = "▁"
 # Bounds on what a worker remembers; beyond them it starts afresh.
 KEPT_WORDS = 200_000
+KEPT_LENGTH = 64  # longer words hardly ever occur again
 KEPT_PAIRS = 300_000
 
 
@@ -147,9 +148,10 @@ class Transducer:
                 else:
                     ids.extend(self.byte_ids[b] for b in piece.encode())
             packed = ids.tobytes()
-            if len(self.known) >= KEPT_WORDS:
-                self.known.clear()
-            self.known[word] = packed
+            if len(word) <= KEPT_LENGTH:
+                if len(self.known) >= KEPT_WORDS:
+                    self.known.clear()
+                self.known[word] = packed
         return packed
 
     def encode(self, text: str) -> np.ndarray:
