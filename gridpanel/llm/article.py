@@ -29,6 +29,8 @@ from gridpanel.llm.texts import map_texts, read
 
 # Elements without an end tag.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+# Elements nested deeper than this count as neighbours, as in browsers.
+DEEPEST = 512
 # Elements within a line of text; every other element starts a new block.
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp "
@@ -104,6 +106,7 @@ class Lines(HTMLParser):
         if tag in VOID:
             return
         left_out = self.open[-1][1] or self.is_left_out(tag, dict(attrs))
+        self.close_to(DEEPEST)
         self.tags.append(tag)
         self.parents.append(self.open[-1][0])
         self.open.append((len(self.tags) - 1, left_out))
@@ -145,9 +148,9 @@ def article_element(page: Lines) -> int:
     high = smooth >= min(smooth.std(), smooth.max())
     weight = np.zeros(len(page.tags))
     for (_, _, element), size, chosen in zip(page.lines, sizes, high, strict=True):
-        while chosen and element:
-            weight[element] += size
-            element = page.parents[element]
+        weight[element] += size * chosen
+    for element in range(len(page.tags) - 1, 0, -1):  # parents come before their children
+        weight[page.parents[element]] += weight[element]
     # Inwards as long as one child holds nearly everything.
     total, at = sizes[high].sum(), 0
     for element in range(1, len(page.tags)):
