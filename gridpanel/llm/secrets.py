@@ -4,7 +4,8 @@ Known forms are assignments to a password-like name, access key ids and
 long hexadecimal runs. Further secrets have no fixed form, but a subword
 vocabulary learned from ordinary text needs many tokens for a random
 string: few characters per token expose it. Digests, UUIDs, numbers and
-identifiers made of plain words are ruled out before that test.
+identifiers are ruled out before that test; letters in one case make an
+identifier only if the vocabulary knows them as ordinary words.
 
 Null texts count as empty; an empty text has no spans. Positions are code
 points, ends exclusive.
@@ -32,12 +33,17 @@ HEX = re.compile(r"[0-9a-f]{16,}")
 KINDS = ("assign", "access", "hex", "random")
 
 # Runs long enough to carry a key, and what such runs may be without being one.
-RUN = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
+# Keys in groups of five capitals and digits can be shorter.
+RUN = re.compile(
+    r"[A-Za-z0-9+/_=-]{20,}|(?<![A-Za-z0-9+/_=-])[A-Z0-9]{5}(?:-[A-Z0-9]{5}){2,}(?![A-Za-z0-9+/_=-])"
+)
 DIGEST = re.compile(r"(?:[0-9a-f]{32}|[0-9a-f]{40}|[0-9a-f]{56}|[0-9a-f]{64}|[0-9a-f]{96}|[0-9a-f]{128})\Z", re.I)
 UUID = re.compile(r"[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}\Z", re.I)
 # Signs belong to the word after them, so that a long row of signs can be read in one way only.
 IDENTIFIER = re.compile(r"(?:[+/_=-]*(?:[A-Z]?[a-z]+|[A-Z]+|[0-9]+)(?=[+/_=-]|\Z))*[+/_=-]*\Z")
 
+LETTERS = re.compile(r"[A-Za-z]+")
+
 # The split pattern that belongs to the published rank files.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -61,14 +67,30 @@ def known_spans(text: str) -> list[Span]:
     return sorted(spans)
 
 
+def count_tokens(text: str, vocabulary: tiktoken.Encoding) -> int:
+    """Tokens of ``text``, counted in pieces: the encoder takes quadratic time on a long row of letters."""
+    return sum(len(vocabulary.encode_ordinary(text[i : i + 1000])) for i in range(0, len(text), 1000))
+
+
+def is_identifier(run: str, vocabulary: tiktoken.Encoding, most_chars_per_token: float) -> bool:
+    """Whether ``run`` is made of numbers and words that need no more tokens than ordinary text."""
+    if not IDENTIFIER.match(run):
+        return False
+    words = LETTERS.findall(run)
+    # Read as a line of text, so that capitals and signs between words cost nothing.
+    line = "".join(f" {w.lower()}" for w in words)
+    tokens = count_tokens(line, vocabulary)
+    return tokens == len(words) or len(line) > most_chars_per_token * tokens
+
+
 def random_spans(text: str, vocabulary: tiktoken.Encoding, most_chars_per_token: float) -> list[Span]:
     """Runs that need more tokens than ordinary text and are no digest or identifier."""
     found = []
     for m in RUN.finditer(text):
         run = m.group()
-        if DIGEST.match(run) or UUID.match(run) or IDENTIFIER.match(run):
+        if DIGEST.match(run) or UUID.match(run) or is_identifier(run, vocabulary, most_chars_per_token):
             continue
-        if len(run) <= most_chars_per_token * len(vocabulary.encode_ordinary(run)):
+        if len(run) <= most_chars_per_token * count_tokens(run, vocabulary):
             found.append((m.start(), 3, m.end()))
     return found
 
