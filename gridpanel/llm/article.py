@@ -8,8 +8,10 @@ clusters around a threshold. The high lines show which element holds the
 article, and all of that element's text is taken, whatever its length.
 
 Elements that say what they are (navigation, page header and footer, side
-notes, forms, scripts, styles, adverts, notices, reader comments, hidden
-parts) are left out from the start. Broken and cut-off markup is read the
+notes, forms, scripts, styles, hidden parts) are left out from the start.
+Class names that speak of adverts, notices, side bars or reader comments
+are hints: such an element is left out unless it holds the page's article.
+Broken and cut-off markup is read the
 way browsers do: unclosed elements end with their parents.
 
 Character references are decoded, white space in a block becomes one
@@ -51,6 +53,8 @@ MARKS = frozenset(
     "comment comments disqus respond replies related recommended share sharing social newsletter subscribe signup login "
     "search toolbar widget complementary contentinfo dialog alert alertdialog".split()
 )
+# Marks of parts with much text of their own.
+READERS = frozenset("comment comments disqus respond replies".split())
 # What an opening tag closes implicitly, and where the search for it ends.
 CLOSES = {
     "li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "td", "th"), "td": ("td", "th"), "th": ("td", "th"),
@@ -71,6 +75,7 @@ class Lines(HTMLParser):
         self.tags, self.parents = ["html"], [0]  # all elements seen
         self.open = [(0, False)]  # (element, left out) from the root inwards
         self.lines: list[tuple[str, int, int]] = []  # text, tags before and in it, element
+        self.marked: dict[int, tuple[str, bool, bool]] = {}  # names, whether readers write it, within one of the same names
         self.parts: list[str] = []
         self.count = self.holder = 0
 
@@ -105,7 +110,17 @@ class Lines(HTMLParser):
                     break
         if tag in VOID:
             return
-        left_out = self.open[-1][1] or self.is_left_out(tag, dict(attrs))
+        attributes = dict(attrs)
+        left_out = self.open[-1][1] or self.is_left_out(tag, attributes)
+        if not left_out and tag not in ("html", "body", "main"):
+            names = " ".join(attributes.get(a) or "" for a in ("class", "id", "role"))
+            marks = MARKS.intersection(w.lower() for w in WORD.findall(names))
+            left_out = bool(marks) and tag in INLINE
+            if marks and not left_out:
+                # An id is an element's own; its like share the class.
+                like = attributes.get("class") or names
+                nested = any(e in self.marked and self.marked[e][0] == like for e, _ in self.open)
+                self.marked[len(self.tags)] = like, bool(marks & READERS), nested
         self.close_to(DEEPEST)
         self.tags.append(tag)
         self.parents.append(self.open[-1][0])
@@ -114,12 +129,7 @@ class Lines(HTMLParser):
     def is_left_out(self, tag: str, attrs: dict) -> bool:
         if tag in LEFT_OUT or "hidden" in attrs or attrs.get("aria-hidden") == "true" or HIDDEN.search(attrs.get("style") or ""):
             return True
-        if tag in PAGE_PARTS:
-            return not any(self.tags[e] in ARTICLE for e, _ in self.open)
-        if tag in ("html", "body", "main"):
-            return False
-        names = " ".join(attrs.get(a) or "" for a in ("class", "id", "role"))
-        return any(w.lower() in MARKS for w in WORD.findall(names))
+        return tag in PAGE_PARTS and not any(self.tags[e] in ARTICLE for e, _ in self.open)
 
     def handle_startendtag(self, tag, attrs):
         self.handle_starttag(tag, attrs)
@@ -139,18 +149,70 @@ class Lines(HTMLParser):
             self.parts.append(data)
 
 
-def article_element(page: Lines) -> int:
-    """The element that holds the lines with a high ratio of text to tags."""
+def high_lines(page: Lines) -> tuple[np.ndarray, np.ndarray]:
+    """Per line: its length, and whether its smoothed ratio of text to tags is high."""
     sizes = np.array([len(text) for text, _, _ in page.lines], float)
     ratios = sizes / np.maximum([count for _, count, _ in page.lines], 1)
     kernel = np.exp(-0.5 * np.arange(-2, 3) ** 2)
     smooth = np.convolve(np.pad(ratios, 2, mode="edge"), kernel / kernel.sum(), mode="valid")
-    high = smooth >= min(smooth.std(), smooth.max())
+    return sizes, smooth >= min(smooth.std(), smooth.max())
+
+
+def weights(page: Lines, sizes: np.ndarray, high: np.ndarray) -> np.ndarray:
+    """Per element: the length of the high lines in it."""
     weight = np.zeros(len(page.tags))
     for (_, _, element), size, chosen in zip(page.lines, sizes, high, strict=True):
         weight[element] += size * chosen
     for element in range(len(page.tags) - 1, 0, -1):  # parents come before their children
         weight[page.parents[element]] += weight[element]
+    return weight
+
+
+def within(page: Lines, roots: set[int]) -> list[bool]:
+    """Per element: whether it is, or stands in, one of ``roots``."""
+    inside = [False] * len(page.tags)
+    for element, parent in enumerate(page.parents):
+        inside[element] = element in roots or inside[parent]
+    return inside
+
+
+def drop_marked(page: Lines) -> None:
+    """Leave out the lines of marked elements, except those that hold the article."""
+    if not page.marked or not page.lines:
+        return
+    sizes, high = high_lines(page)
+    weight = weights(page, sizes, high)
+    read_by = within(page, {e for e, (_, readers, _) in page.marked.items() if readers})
+    # Articles, rather those that no reader wrote; without any, the main element.
+    articles = [e for e, tag in enumerate(page.tags) if tag == "article" and e not in page.marked and weight[e] > 0]
+    articles = [e for e in articles if not read_by[e]] or articles
+    mains = [e for e, tag in enumerate(page.tags) if tag == "main" and weight[e] > 0]
+    core = max(articles or mains, key=lambda e: weight[e], default=0)
+    around: set[int] = set()
+    for at in (*mains, *(e for e in articles if weight[e] >= 0.5 * weight[core])):
+        while at and page.parents[at] not in around:
+            at = page.parents[at]
+            around.add(at)
+    alike: dict[str, float] = {}
+    for element, (names, _, nested) in page.marked.items():
+        alike[names] = alike.get(names, 0) + weight[element] * (not nested)
+    in_core = within(page, {core})
+    dropped = within(page, {
+        e for e, (names, readers, _) in page.marked.items()
+        if e not in around and not (in_core[e] and alike[names] > (0.9 if readers else 0.5) * weight[core])
+    })
+    lines, carried = [], 0
+    for text, count, element in page.lines:
+        carried += count
+        if not dropped[element]:
+            lines.append((text, carried, element))
+            carried = 0
+    page.lines = lines
+
+
+def article_element(page: Lines, sizes: np.ndarray, high: np.ndarray) -> int:
+    """The element that holds the lines with a high ratio of text to tags."""
+    weight = weights(page, sizes, high)
     # Inwards as long as one child holds nearly everything.
     total, at = sizes[high].sum(), 0
     for element in range(1, len(page.tags)):
@@ -171,12 +233,11 @@ def main_text(html: str) -> str:
     page.feed(CUT_TAG.sub("", html))
     page.close()
     page.end_line()
+    drop_marked(page)
     if not page.lines:
         return ""
-    article = article_element(page)
-    inside = [False] * len(page.tags)
-    for element, parent in enumerate(page.parents):
-        inside[element] = element == article or inside[parent]
+    sizes, high = high_lines(page)
+    inside = within(page, {article_element(page, sizes, high)})
     return "\n".join(text for text, _, element in page.lines if inside[element])
 
 
