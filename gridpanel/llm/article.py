@@ -6,6 +6,8 @@ article and low in menus and link lists; smoothed with a Gaussian, so that
 short paragraphs share their neighbours' level, the ratios fall into two
 clusters around a threshold. The high lines show which element holds the
 article, and all of that element's text is taken, whatever its length.
+Beside it, further articles, paragraphs that lead up to it or are high
+lines, and the headings before any of these are taken too.
 
 Elements that say what they are (navigation, page header and footer, side
 notes, forms, scripts, styles, hidden parts) are left out from the start.
@@ -228,6 +230,35 @@ def article_element(page: Lines, sizes: np.ndarray, high: np.ndarray) -> int:
     return at
 
 
+def block_of(page: Lines, element: int) -> int:
+    """The block that a line's element belongs to."""
+    while element and page.tags[element] in INLINE:
+        element = page.parents[element]
+    return element
+
+
+def article_lines(page: Lines) -> list[str]:
+    """The text of the article's element, and what belongs to it beside that element."""
+    sizes, high = high_lines(page)
+    article = article_element(page, sizes, high)
+    inside = within(page, {article})
+    more = within(page, {e for e, tag in enumerate(page.tags) if tag == "article"})
+    taken: list[str] = []
+    before = False  # whether the line after this one, headings aside, is taken
+    for (text, _, element), chosen in zip(reversed(page.lines), reversed(high), strict=True):
+        block = block_of(page, element)
+        leads = block < article and page.parents[block] == page.parents[article]
+        if inside[element] or more[element]:
+            take = before = True
+        elif re.fullmatch("h[1-6]", page.tags[block]):
+            take = before
+        else:
+            take = before = (leads or bool(chosen)) and page.tags[block] in ("p", "blockquote", "pre")
+        if take:
+            taken.append(text)
+    return taken[::-1]
+
+
 def main_text(html: str) -> str:
     page = Lines()
     page.feed(CUT_TAG.sub("", html))
@@ -236,9 +267,7 @@ def main_text(html: str) -> str:
     drop_marked(page)
     if not page.lines:
         return ""
-    sizes, high = high_lines(page)
-    inside = within(page, {article_element(page, sizes, high)})
-    return "\n".join(text for text, _, element in page.lines if inside[element])
+    return "\n".join(article_lines(page))
 
 
 def extract_articles(pages: DataFrame, keep: tuple[str, ...] = ("page_id", "url"), html: str = "html") -> DataFrame:
