@@ -93,7 +93,7 @@ def fetch(
                         error = None
                         break
                     except Exception as err:
-                        error = str(err)[:500]
+                        error = str(err)
                         if tries < attempts:
                             sleep(waits[min(tries - 1, len(waits) - 1)])
                 out.append((rid, path, status, tries, pd.Timestamp.now(tz="UTC"), body, error))
@@ -106,11 +106,12 @@ def fetch(
 
 def require_success(fetched: DataFrame) -> DataFrame:
     """Fail the job if any request ended without HTTP 200 (the energy feed's policy); else return it."""
-    failed = fetched.filter(F.coalesce(F.col("http_status") != 200, F.lit(True))).select(
-        "request_path", "http_status", "error"
-    ).limit(5).collect()
+    failed = fetched.filter(F.coalesce(F.col("http_status") != 200, F.lit(True))).groupBy("http_status").agg(
+        F.count("*").alias("requests"), F.min(F.struct("request_path", "error")).alias("example")
+    ).collect()
     if failed:
-        raise RuntimeError(f"{len(failed)}+ requests failed, e.g. {[tuple(r) for r in failed]}")
+        examples = [(r.example.request_path, r.http_status, r.example.error) for r in failed]
+        raise RuntimeError(f"{sum(r.requests for r in failed)} requests failed, one of each status: {examples}")
     return fetched
 
 

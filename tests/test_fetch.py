@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import json
 
+import pytest
+
 from gridpanel.sources import http
 
 
@@ -53,6 +55,16 @@ def test_http_status_is_not_retried(spark):
     assert rows[0].http_status == 500 and rows[0].attempts == 1
 
 
+def test_failures_are_counted_and_errors_kept_whole(spark):
+    def down(path):
+        raise ConnectionError("x" * 2000 + path)
+
+    reqs = spark.createDataFrame([(i, f"/{i}") for i in range(7)], "request_id long, request_path string")
+    fetched = http.fetch(reqs, down, sleep=lambda s: None)
+    with pytest.raises(RuntimeError, match="^7 requests failed.*x{2000}/0"):
+        http.require_success(fetched)
+
+
 def test_live_ingest_paths_land_bronze_and_landing(spark, tmp_path):
     from gridpanel.plans import ingest
 
