@@ -124,3 +124,10 @@ def test_nearest_vectors_reach_the_exact_ones(spark):
         assert all(abs(distances[i] - s) < 1e-12 for s, i in near)
     assert hits >= 0.9 * 10 * len(found)
     assert neighbours.nearest(table.limit(0), F.col("id") % 100 == 0).count() == 0
+
+
+def test_few_vectors_give_all_neighbours_asked_for(spark):
+    vectors = np.random.default_rng(1).normal(size=(14, 8)).tolist()
+    table = spark.createDataFrame(list(enumerate(vectors)), "vec_id long, embedding array<double>")
+    found = neighbours.nearest(table, F.col("id") >= 0).groupBy("query_id").count().collect()
+    assert [r["count"] for r in found] == [10] * 14
