@@ -47,9 +47,13 @@ def register_policy_functions(spark: SparkSession, entitlements: DataFrame, view
         f"""CREATE OR REPLACE TEMPORARY FUNCTION mask_share_pct_double(value DOUBLE, groups ARRAY<STRING>)
         RETURNS DOUBLE RETURN CASE WHEN {analyst} THEN value ELSE round(value, 0) END"""
     )
+    spark.sql(
+        f"""CREATE OR REPLACE TEMPORARY FUNCTION sees_all_rows(groups ARRAY<STRING>)
+        RETURNS BOOLEAN RETURN {bypass}"""
+    )
     spark.sql(
         f"""CREATE OR REPLACE TEMPORARY FUNCTION rls_region_filter(key STRING, groups ARRAY<STRING>)
-        RETURNS BOOLEAN RETURN ({bypass}) OR EXISTS (
+        RETURNS BOOLEAN RETURN sees_all_rows(groups) OR EXISTS (
           SELECT 1 FROM {view} e WHERE e.country_code = key AND array_contains(groups, e.analyst_group))"""
     )
 

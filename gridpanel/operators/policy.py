@@ -8,12 +8,10 @@ The row filter is an equi-join, never a cross join. Every caller gets
 *access keys*: ``*`` for callers whose groups bypass the filter, otherwise
 ``=<value>`` for each value granted to one of its groups (deduplicated, so
 repeated grants never repeat a row). Every table row offers two keys, ``*``
-and ``=<its key column>``, and the join matches them. The join key also
-holds a salt: the table side spreads its rows over ``salt_buckets``
-sub-keys by a hash of the row and the access side is replicated once per
-sub-key, so the ``*`` key, which every row carries, never gathers in one
-task. Adaptive execution broadcasts the replicated access table when its
-measured size allows.
+and ``=<its key column>``, and the join matches them. The ``*`` key, which
+every row carries, is spread over ``salt_buckets`` sub-keys by a hash of the
+row, and only its few access rows are repeated for each; grants stay as they
+are. Adaptive execution splits a country that outgrows a task.
 """
 
 from __future__ import annotations
@@ -102,14 +100,18 @@ def visible_rows(
     if key_col is not None:
         keys.append(F.concat(F.lit("="), F.col(key_col)))
     salt = F.pmod(F.xxhash64(*[F.col(c) for c in cols]), F.lit(salt_buckets)).cast("int")
-    offered = table.select("*", F.explode(F.array(*keys)).alias("__key"), salt.alias("__salt")).filter(
-        F.col("__key").isNotNull()
+    everyone = F.col("__key") == BYPASS_KEY
+    offered = (
+        table.select("*", F.explode(F.array(*keys)).alias("__key"))
+        .filter(F.col("__key").isNotNull())
+        .withColumn("__salt", F.when(everyone, salt).otherwise(0))
     )
+    last = F.when(F.col("access_key") == BYPASS_KEY, salt_buckets - 1).otherwise(0)
     spread = access.select(
         "principal",
         "is_analyst",
         F.col("access_key").alias("__key"),
-        F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1))).alias("__salt"),
+        F.explode(F.sequence(F.lit(0), last)).alias("__salt"),
     )
     return offered.join(spread, ["__key", "__salt"]).select("principal", "is_analyst", *cols)
 

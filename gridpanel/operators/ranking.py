@@ -38,13 +38,16 @@ def _join_back(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> DataFr
     return left.join(r, cond).drop(*[f"__r_{c}" for c in cols])
 
 
-def numbered(df: DataFrame, group: Sequence[str], order: Order, pos: str = "__pos", size: str = "__n") -> DataFrame:
-    """``df`` with 1-based row numbers ``pos`` within each group in ``order``, and the group ``size``."""
+def _sorted_once(df: DataFrame, group: Sequence[str], order: Order) -> DataFrame:
+    """``df`` sorted over the cluster and stored, with each row's partition and place in it."""
     checkpoint_root(df.sparkSession)
     frozen = df.orderBy(*_sort_exprs(group, order)).checkpoint(eager=True)
-    tagged = frozen.select(
-        "*", F.spark_partition_id().alias("__pid"), F.monotonically_increasing_id().alias("__mid")
-    )
+    return frozen.select("*", F.spark_partition_id().alias("__pid"), F.monotonically_increasing_id().alias("__mid"))
+
+
+def numbered(df: DataFrame, group: Sequence[str], order: Order, pos: str = "__pos", size: str = "__n") -> DataFrame:
+    """``df`` with 1-based row numbers ``pos`` within each group in ``order``, and the group ``size``."""
+    tagged = _sorted_once(df, group, order)
     pieces = tagged.groupBy("__pid", *group).agg(
         F.count(F.lit(1)).alias("__cnt"), F.min("__mid").alias("__first")
     )
@@ -119,3 +122,22 @@ def previous_in_group(df: DataFrame, group: Sequence[str], order: Order, value:
         [F.col(f"l.{g}").eqNullSafe(F.col(f"r.{g}")) for g in group] + [F.col("l.__pos") == F.col("r.__pos")],
     )
     return left.join(right, cond, "left").select("l.*", F.col(f"r.{out}")).drop("__pos")
+
+
+def sums_before(df: DataFrame, group: Sequence[str], order: Order, sums: dict[str, str]) -> DataFrame:
+    """``df`` with a column per item of ``sums`` (new name: column): its sum over the group's earlier rows.
+
+    Equivalent to running sums over a window partitioned by ``group``. Each
+    partition of a distributed sort adds up its own rows, and starts from the
+    totals of the partitions before it.
+    """
+    tagged = _sorted_once(df, group, order)
+    totals = tagged.groupBy("__pid", *group).agg(*[F.sum(c).alias(f"__{out}") for out, c in sums.items()])
+    earlier = Window.partitionBy(*group).orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)
+    starts = totals.select("__pid", *group, *[F.sum(f"__{out}").over(earlier).alias(f"__{out}") for out in sums])
+    within = Window.partitionBy("__pid", *group).orderBy("__mid").rowsBetween(Window.unboundedPreceding, -1)
+    zero = F.lit(0.0)
+    joined = _join_back(tagged, starts, ["__pid", *group]).withColumns(
+        {out: F.coalesce(f"__{out}", zero) + F.coalesce(F.sum(c).over(within), zero) for out, c in sums.items()}
+    )
+    return joined.drop("__pid", "__mid", *[f"__{out}" for out in sums])

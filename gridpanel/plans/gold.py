@@ -82,6 +82,12 @@ def capacity_per_capita(cap: DataFrame, ind: DataFrame) -> DataFrame:
     )
 
 
+def coal_shares(gen: DataFrame) -> DataFrame:
+    return gen.filter(F.col("energy_source") == F.lit("Coal")).select(
+        "country_code", "country_name", "year", "share_of_generation_pct"
+    )
+
+
 def coal_decline_rate(gen: DataFrame) -> DataFrame:
     """Coal share per country code and year, the previous reported share and the difference.
 
@@ -89,11 +95,7 @@ def coal_decline_rate(gen: DataFrame) -> DataFrame:
     numbered with a distributed sort; coded countries, whose groups hold a
     handful of years, use an ordinary window.
     """
-    coal = computed_once(
-        gen.filter(F.col("energy_source") == F.lit("Coal")).select(
-            "country_code", "country_name", "year", "share_of_generation_pct"
-        )
-    )
+    coal = computed_once(coal_shares(gen))
     coded = previous_row(
         coal.filter(F.col("country_code").isNotNull()),
         ["country_code"],

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridpanel.functions.sql_policy import MASK_FUNCTIONS, publish_secured_view, register_policy_functions
+from gridpanel.operators.conform import computed_once
 from gridpanel.operators.policy import ANALYST_GROUPS, BYPASS_GROUPS, Policy, caller_flags, caller_grants, secure
 from gridpanel.plans import gold
 from gridpanel.sinks import publish_per_caller
@@ -100,8 +101,9 @@ def publish_audience_extracts(spark: SparkSession, base: str, out_dir: str) -> D
     manifests = []
     for mart in BINDINGS:
         path = f"{out_dir.rstrip('/')}/{mart}"
-        publish_per_caller(_secured(spark, base, mart), path)
-        written = spark.read.parquet(path)
+        secured = _secured(spark, base, mart)
+        publish_per_caller(secured, path)
+        written = spark.read.schema(secured.schema).parquet(path)  # callers named 007 and 7 stay apart
         manifests.append(
             written.groupBy("principal").agg(F.count(F.lit(1)).alias("rows")).select(
                 F.lit(mart).alias("mart"), "principal", "rows"
@@ -118,6 +120,60 @@ def audience_extracts(spark: SparkSession, base: str) -> DataFrame:
     return publish_audience_extracts(spark, base, work_dir(spark, "audience_extracts"))
 
 
+def access_audit(marts: dict[str, DataFrame], callers: DataFrame, entitlements: DataFrame) -> DataFrame:
+    """How many rows of each mart every caller sees, and how many of their values are masked.
+
+    Visibility and masked values come from the SQL policy functions. Each
+    mart is reduced to one row per key of its row filter first, so the
+    functions judge callers against keys, never against single rows. A
+    caller who sees everything takes the mart's totals; the others are
+    joined only to the keys granted to one of their groups.
+    """
+    register_policy_functions(callers.sparkSession, entitlements)
+    none = F.array().cast("array<string>")
+    summaries = []
+    for mart, table in marts.items():
+        policy = BINDINGS[mart]
+        changed = [
+            (~F.call_function(MASK_FUNCTIONS[kind], F.col(c), none).eqNullSafe(F.col(c))).cast("long")
+            for c, kind in policy.masks.items()
+        ]
+        altered = F.sum(reduce(lambda a, b: a + b, changed, F.lit(0).cast("long")))
+        by_key = table.groupBy(F.col(policy.row_key).alias("key")).agg(F.count("*").alias("rows"), altered.alias("altered"))
+        summaries.append(by_key.select(F.lit(mart).alias("mart"), "*"))
+    keys = computed_once(reduce(DataFrame.unionByName, summaries))
+    totals = keys.groupBy("mart").agg(F.sum("rows").alias("total_rows"), F.sum("altered").alias("all_altered"))
+
+    held = callers.select(
+        "principal",
+        "groups",
+        F.call_function("sees_all_rows", F.col("groups")).alias("sees_all"),
+        F.call_function("mask_sensitive_double", F.lit(0.0), F.col("groups")).isNull().alias("masked"),
+    )
+    granted = caller_grants(callers, entitlements).join(held.filter(~F.col("sees_all")), "principal")
+    seen = granted.join(keys, F.col("country_code") == F.col("key"))
+    seen = seen.filter(F.call_function("rls_region_filter", F.col("key"), F.col("groups")))
+    seen = seen.groupBy("principal", "mart").agg(F.sum("rows").alias("rows"), F.sum("altered").alias("altered"))
+
+    every = held.withColumn("mart", F.explode(F.array(*map(F.lit, marts))))
+    joined = every.join(totals, "mart", "left").join(seen, ["principal", "mart"], "left")
+    visible = F.when(F.col("sees_all"), F.col("total_rows")).otherwise(F.col("rows"))
+    altered = F.when(F.col("sees_all"), F.col("all_altered")).otherwise(F.col("altered"))
+    return joined.select(
+        "principal",
+        "mart",
+        F.coalesce("total_rows", F.lit(0)).alias("total_rows"),
+        F.coalesce(visible, F.lit(0)).alias("visible_rows"),
+        F.when(F.col("masked"), F.coalesce(altered, F.lit(0))).otherwise(0).cast("long").alias("altered_values"),
+    )
+
+
+def policy_access_audit(spark: SparkSession, base: str) -> DataFrame:
+    """Audit what each caller would see of the six gold marts, before they are published."""
+    marts = {mart: gold.GOLD_BUILDERS[mart](spark, base) for mart in BINDINGS}
+    return access_audit(marts, read_table(spark, base, "callers"), read_table(spark, base, "entitlements"))
+
+
 # Reference SQL (DuckDB dialect).
 
 _FLAGS_SQL = """
@@ -199,6 +255,34 @@ _SECURED_SQL = {
     "gold_growth_transition": SECURED_GROWTH_TRANSITION_SQL,
 }
 
+_MART_SQL = {
+    "gold_energy_profile": gold.GOLD_ENERGY_PROFILE_SQL,
+    "gold_access_gap": gold.GOLD_ACCESS_GAP_SQL,
+    "gold_generation_share": gold.GOLD_GENERATION_SHARE_SQL,
+    "gold_capacity_per_capita": gold.GOLD_CAPACITY_PER_CAPITA_SQL,
+    "gold_coal_decline_rate": gold.GOLD_COAL_DECLINE_RATE_SQL,
+    "gold_growth_transition": gold.GOLD_GROWTH_TRANSITION_SQL,
+}
+
+POLICY_ACCESS_AUDIT_SQL = " UNION ALL ".join(
+    f"""
+SELECT c.principal, '{mart}' AS mart, (SELECT count(*) FROM ({sql})) AS total_rows,
+       (SELECT count(*) FROM ({_SECURED_SQL[mart]}) s WHERE s.principal = c.principal) AS visible_rows,
+       """
+    + (
+        f"""(SELECT count(*) FILTER (WHERE round(m.value, -3) <> m.value)
+                 + count(m.co2_intensity_gco2_per_kwh)
+                 + count(*) FILTER (WHERE round(m.share_of_generation_pct, 0) <> m.share_of_generation_pct)
+        FROM ({sql}) m JOIN ({_FLAGS_SQL}) f ON f.principal = c.principal AND NOT f.is_analyst
+        WHERE f.sees_all_rows OR m.country_code IN (
+          SELECT g.country_code FROM ({ENTITLED_COUNTRIES_SQL}) g WHERE g.principal = c.principal))"""
+        if mart == "gold_energy_profile"
+        else "0"
+    )
+    + " AS altered_values FROM callers c"
+    for mart, sql in _MART_SQL.items()
+)
+
 AUDIENCE_EXTRACTS_SQL = " UNION ALL ".join(
     f"SELECT '{mart}' AS mart, principal, count(*) AS rows FROM ({sql}) GROUP BY principal"
     for mart, sql in _SECURED_SQL.items()

@@ -203,9 +203,11 @@ def hourly_volume(feeds: dict[str, DataFrame], table: str, checkpoint: str) -> R
     No state is kept between batches: late or out-of-order rows add to their
     own hour when ``read_hourly_volume`` sums the batches.
     """
+    seconds = F.unix_seconds("_ingested_at")
+    hour = F.timestamp_seconds(seconds - F.pmod(seconds, F.lit(3600)))  # UTC hours, whatever the session's zone
     rows = None
     for name, df in feeds.items():
-        part = df.select(F.lit(name).alias("dataset"), F.date_trunc("hour", "_ingested_at").alias("window_start"), "entity")
+        part = df.select(F.lit(name).alias("dataset"), hour.alias("window_start"), "entity")
         rows = part if rows is None else rows.unionByName(part)
 
     def sink(df: DataFrame, batch_id: int) -> int:

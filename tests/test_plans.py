@@ -60,7 +60,7 @@ def test_plan_shape(spark, sf001, name):
 
 
 def test_scans_are_pruned_and_filtered(spark, sf001):
-    plan = _plan(gold.gold_coal_decline_rate(spark, sf001))
+    plan = _plan(gold.coal_shares(silver.generation_yearly_from(spark, sf001)))
     assert "PushedFilters: [IsNotNull(is_aggregate_entity), IsNotNull(is_aggregate_series)" in plan
     scanned = re.findall(r"FileScan parquet \[([^\]]*)\]", plan)
     assert scanned and all("_source" not in cols for cols in scanned)
