@@ -26,7 +26,6 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator
-from zlib import crc32
 
 import numpy as np
 import pandas as pd
@@ -35,6 +34,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
+from xxhash import xxh3_64_intdigest
 
 from gridpanel.llm.components import connected_components
 from gridpanel.llm.packing import batches_of, by_part, mixed
@@ -52,7 +52,7 @@ def shingles(text: str) -> np.ndarray:
     words = text.encode().lower().split()
     if not words:
         return np.empty(0, np.uint64)
-    hashes = np.fromiter(map(crc32, words), np.uint64, len(words))
+    hashes = np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words))
     width = min(WORDS, len(words))
     count = len(words) - width + 1
     total = np.full(count, width, np.uint64)
@@ -67,7 +67,7 @@ def least_common(n: int) -> int:
 
 
 # Arrays travel as bytes: texts by key, how many shingles follow for each, and the shingles with their counts.
-PACKED = "part int, source int, keys binary, counts binary, tokens binary, texts binary"
+PACKED = "part int, keys binary, counts binary, tokens binary, texts binary"
 
 
 def runs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -83,13 +83,12 @@ def spread(parts: int, schema: pa.Schema):
         key = np.array(keys, np.int64)
         sizes = np.array([len(s) for s in sets], np.uint32)
         for part, rows in by_part(key.view(np.uint64) % np.uint64(parts)):
-            yield part, None, key[rows].tobytes(), sizes[rows].tobytes(), None, None
+            yield part, key[rows].tobytes(), sizes[rows].tobytes(), None, None
         tokens = np.concatenate(sets)
         owner = np.repeat(np.arange(len(sets)), sizes)
-        for part, rows in by_part((tokens & np.uint64(0xFFFFFFFF)) % np.uint64(parts)):
+        for part, rows in by_part(tokens % np.uint64(parts)):
             starts, lengths = runs(owner[rows])
-            high = (tokens[rows] >> np.uint64(32)).astype(np.uint32)
-            yield part, part, key[owner[rows][starts]].tobytes(), lengths.astype(np.uint32).tobytes(), high.tobytes(), None
+            yield part, key[owner[rows][starts]].tobytes(), lengths.astype(np.uint32).tobytes(), tokens[rows].tobytes(), None
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         seen: set[int] = set()
@@ -129,26 +128,27 @@ def count_texts(parts: int, schema: pa.Schema):
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for part, lines in gathered(batches).items():
-            sized = [line for line in lines if line[3] is None]
+            sized = [line for line in lines if line[2] is None]
             yield from ((part, *line) for line in sized)
-            lines = [line for line in lines if line[3] is not None]
+            lines = [line for line in lines if line[2] is not None]
             if not lines:
                 continue
-            keys, number = np.unique(joined([line[1] for line in lines], np.int64), return_inverse=True)
-            owner = np.repeat(number.astype(np.uint64), joined([line[2] for line in lines], np.uint32))
+            keys, number = np.unique(joined([line[0] for line in lines], np.int64), return_inverse=True)
+            owner = np.repeat(number.astype(np.uint64), joined([line[1] for line in lines], np.uint32))
+            distinct, number = np.unique(joined([line[2] for line in lines], np.uint64), return_inverse=True)
             # Copies of a text that met several tasks fall together here.
-            pairs = np.unique(joined([line[3] for line in lines], np.uint32).astype(np.uint64) << np.uint64(32) | owner)
-            tokens, owner = (pairs >> np.uint64(32)).astype(np.uint32), (pairs & np.uint64(0xFFFFFFFF)).astype(np.int64)
+            pairs = np.unique(number.astype(np.uint64) << np.uint64(32) | owner)
+            tokens, owner = (pairs >> np.uint64(32)).astype(np.int64), (pairs & np.uint64(0xFFFFFFFF)).astype(np.int64)
             _, lengths = runs(tokens)
             texts = np.repeat(lengths, lengths).astype(np.uint32)
             shared = texts > 1
-            tokens, owner, texts = tokens[shared], owner[shared], texts[shared]
+            tokens, owner, texts = distinct[tokens[shared]], owner[shared], texts[shared]
             order = np.argsort(owner, kind="stable")
             tokens, owner, texts = tokens[order], owner[order], texts[order]
             for home, at in by_part(keys[owner].view(np.uint64) % np.uint64(parts)):
                 starts, lengths = runs(owner[at])
                 yield (
-                    home, part, keys[owner[at][starts]].tobytes(), lengths.astype(np.uint32).tobytes(),
+                    home, keys[owner[at][starts]].tobytes(), lengths.astype(np.uint32).tobytes(),
                     tokens[at].tobytes(), texts[at].tobytes(),
                 )
 
@@ -162,13 +162,12 @@ SETS = "key long, n long, first binary, second binary, shared binary"
 def choose_prefixes(schema: pa.Schema):
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for lines in gathered(batches).values():
-            sized = [line for line in lines if line[3] is None]
-            sizes = dict(zip(joined([s[1] for s in sized], np.int64).tolist(), joined([s[2] for s in sized], np.uint32).tolist(), strict=True))
-            lines = [line for line in lines if line[3] is not None]
-            owner = np.repeat(joined([line[1] for line in lines], np.int64), joined([line[2] for line in lines], np.uint32))
-            source = np.repeat(np.array([line[0] for line in lines], np.uint64), [len(line[3]) // 4 for line in lines])
-            tokens = source << np.uint64(32) | joined([line[3] for line in lines], np.uint32).astype(np.uint64)
-            texts = joined([line[4] for line in lines], np.uint32)
+            sized = [line for line in lines if line[2] is None]
+            sizes = dict(zip(joined([s[0] for s in sized], np.int64).tolist(), joined([s[1] for s in sized], np.uint32).tolist(), strict=True))
+            lines = [line for line in lines if line[2] is not None]
+            owner = np.repeat(joined([line[0] for line in lines], np.int64), joined([line[1] for line in lines], np.uint32))
+            tokens = joined([line[2] for line in lines], np.uint64)
+            texts = joined([line[3] for line in lines], np.uint32)
             order = np.lexsort((tokens, texts, owner))
             owner, tokens, texts = owner[order], tokens[order], texts[order]
             for start, length in zip(*(x.tolist() for x in runs(owner)), strict=True):
@@ -188,7 +187,7 @@ def choose_prefixes(schema: pa.Schema):
 
 def shingle_sets(texts: DataFrame) -> DataFrame:
     """The table ``SETS`` for the distinct texts of ``texts`` (``key``, ``text``)."""
-    parts = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parts = 2 * int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     packed = to_arrow_schema(StructType.fromDDL(PACKED))
     sets = to_arrow_schema(StructType.fromDDL(SETS))
     sent = texts.select("key", "text").mapInArrow(spread(parts, packed), PACKED)

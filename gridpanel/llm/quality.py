@@ -108,8 +108,8 @@ def train(
     return model.weights().astype(np.float32)
 
 
-def score(docs: DataFrame, weights: np.ndarray, keep: list[str], text: str = "text") -> DataFrame:
-    """``keep`` columns of every row and ``score``, the probability of label 1."""
+def score(docs: DataFrame, weights: np.ndarray, keep: list[str], text: str = "text", name: str = "score") -> DataFrame:
+    """``keep`` columns of every row and, as ``name``, the probability of label 1."""
 
     def run(texts: list[str]):
         out = []
@@ -118,7 +118,7 @@ def score(docs: DataFrame, weights: np.ndarray, keep: list[str], text: str = "te
             out.append(sigmoid(weights[index] @ values + weights[-1]))
         return [out]
 
-    return map_texts(docs, keep, text, "score double", run)
+    return map_texts(docs, keep, text, f"{name} double", run)
 
 
 def held_out(id_column: str = "doc_id") -> Column:

@@ -59,6 +59,18 @@ def test_similar_groups_equal_brute_force(spark, texts, monkeypatch):
     assert jaccard_join.similar_groups(docs.limit(0)).count() == 0
 
 
+def test_words_of_equal_checksum_stay_apart(spark):
+    """The CRC-32 of plumless is that of buckeroo; results must not depend on the number of partitions either."""
+    docs = documents(spark, ["plumless", "buckeroo", "Plumless"])
+    found = []
+    for parts in ("3", "8"):
+        before = spark.conf.get("spark.sql.shuffle.partitions")
+        spark.conf.set("spark.sql.shuffle.partitions", parts)
+        found.append({tuple(r) for r in jaccard_join.similar_groups(docs).collect()})
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert found == [{(0, 1, 0, 1), (7, 1, 7, 0), (14, 1, 0, 1)}] * 2
+
+
 def test_components_of_a_long_chain_and_a_star(spark):
     edges = [(i, i + 1) for i in range(0, 60)] + [(100, i) for i in range(101, 130)] + [(5, 5), (None, 3)]
     found = dict(map(tuple, components.connected_components(spark.createDataFrame(edges, "a long, b long")).collect()))
