@@ -26,8 +26,8 @@ LEAST_QUALITY = 0.3
 def keep_good(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Documents that the quality classifier, trained on the folder's labels, does not reject."""
     model = train_on_folder(spark, base_dir)
-    scored = score(docs, model, docs.columns)
-    return scored.where(F.col("score") >= LEAST_QUALITY).select(*docs.columns)
+    scored = score(docs, model, docs.columns, name="__quality")
+    return scored.where(F.col("__quality") >= LEAST_QUALITY).select(*docs.columns)
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
