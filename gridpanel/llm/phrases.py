@@ -22,9 +22,10 @@ nothing; an empty table gives an empty result.
 
 from __future__ import annotations
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator
-from itertools import groupby
+from contextlib import contextmanager
+from itertools import count, groupby
 from operator import itemgetter
 
 import numpy as np
@@ -38,9 +39,9 @@ from gridpanel.llm.texts import read
 from gridpanel.session import work_dir
 
 LONGEST = 5
-SHARD = 4_000_000  # words and piece ends
+MOST_HELD = 1_000_000  # words and piece ends that a task gathers before it writes its largest shard
 CUTS = bytes.maketrans(b",;:!?\n\x0b\x0c\r", b"." * 9)
-BLOCK = 1 << 20
+BLOCK = 1 << 20  # bytes, or places, that are worked on at once
 
 
 class Numbers(dict):
@@ -69,29 +70,27 @@ def word_numbers(text: str, numbers: Numbers) -> Iterator[np.ndarray]:
 
 def _shards(rows: Iterator[tuple]) -> Iterator[tuple]:
     """Texts of one language as word numbers, with the words and their counts."""
-    made = TaskContext.get().partitionId() << 32
+    made = count(TaskContext.get().partitionId() << 32)
     held: dict[str, tuple[Numbers, list]] = defaultdict(lambda: (Numbers(), []))
-    size = 0
+    sizes: Counter[str] = Counter()
 
-    def shards() -> Iterator[tuple]:
-        nonlocal made
-        for lang, (numbers, parts) in held.items():
-            codes = np.concatenate(parts)
-            counts = np.bincount(codes, minlength=len(numbers))[1:]
-            yield made, lang, codes.tobytes(), [w.decode() for w in numbers][1:], counts.tolist()
-            made += 1
-        held.clear()
+    def shard(lang: str) -> tuple:
+        numbers, parts = held.pop(lang)
+        codes = np.concatenate(parts)
+        counts = np.bincount(codes, minlength=len(numbers))[1:]
+        del sizes[lang]
+        return next(made), lang, codes.tobytes(), list(numbers)[1:], counts.tolist()
 
     for lang, text in rows:
         if text:
             numbers, parts = held[lang]
             for part in word_numbers(text, numbers):
                 parts.append(part)
-                size += len(part)
-        if size > SHARD:
-            yield from shards()
-            size = 0
-    yield from shards()
+                sizes[lang] += len(part)
+            if sizes.total() > MOST_HELD:
+                yield shard(max(sizes, key=sizes.get))
+    for lang in list(held):
+        yield shard(lang)
 
 
 def _fresh_number(index: np.ndarray | int, part: int, parts: int) -> np.ndarray | int:
@@ -132,9 +131,12 @@ def _recoded(words: bool):
             keys = np.concatenate([np.frombuffer(a["keys"], np.uint64) for a in answers])
             numbers = np.concatenate([np.frombuffer(a["numbers"], np.uint32) for a in answers])
             order = np.argsort(keys)
-            keys, numbers = keys[order], numbers[order]
-            at = np.minimum(np.searchsorted(keys, places), len(keys) - 1)
-            yield shard, np.where(keys[at] == places, numbers[at], np.uint32(0)).tobytes()
+            keys, numbers, fresh = keys[order], numbers[order], np.zeros(len(places), np.uint32)
+            for start in range(0, len(places), BLOCK):
+                part = places[start : start + BLOCK]
+                at = np.minimum(np.searchsorted(keys, part), len(keys) - 1)
+                fresh[start : start + BLOCK] = np.where(keys[at] == part, numbers[at], np.uint32(0))
+            yield shard, fresh.tobytes()
 
     return run
 
@@ -191,6 +193,18 @@ def _recode(codes: DataFrame, answers: DataFrame, words: bool = False) -> DataFr
     return mapped(codes.select("shard", "codes").join(found, "shard"), _recoded(words), "shard long, codes binary")
 
 
+@contextmanager
+def small_batches(spark: SparkSession, most_bytes: str = "8MB") -> Iterator[None]:
+    """Hand rows to Python in small batches: shards are large, and both sides hold a batch several times over."""
+    name = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(name)
+    spark.conf.set(name, most_bytes)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def phrase_counts(docs: DataFrame, text: str = "text", lang: str = "lang", least_count: int = 100) -> tuple[DataFrame, DataFrame]:
     """All frequent phrases of one to five words, and the number of words per language.
 
@@ -201,10 +215,10 @@ def phrase_counts(docs: DataFrame, text: str = "text", lang: str = "lang", least
     spark = docs.sparkSession
     folder = work_dir(spark, "phrases")
     source = docs.select(F.coalesce(F.col(lang).cast("string"), F.lit("und")).alias("lang"), F.col(text).alias("text"))
-    columns = "shard long, lang string, codes binary, words array<string>, counts array<long>"
+    columns = "shard long, lang string, codes binary, words array<binary>, counts array<long>"
     shards = _written(mapped(source, _shards, columns), folder, "shards")
     words = shards.select("shard", "lang", F.posexplode(F.arrays_zip("words", "counts")).alias("local", "w"))
-    words = words.select("shard", "lang", (F.col("local") + 1).alias("local"), "w.words", "w.counts")
+    words = words.select("shard", "lang", (F.col("local") + 1).alias("local"), F.col("w.words").cast("string").alias("words"), "w.counts")
     totals = shards.select("lang", F.aggregate("counts", F.lit(0).cast("long"), lambda a, b: a + b).alias("n")).groupBy("lang").agg(F.sum("n").alias("n"))
 
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -259,7 +273,8 @@ def collocations(
     all words of the language. A phrase that only ever occurs inside one
     longer phrase is left out. Ties go to the higher ``a``, then by alphabet.
     """
-    phrases, totals = phrase_counts(docs, text, lang, least_count)
+    with small_batches(docs.sparkSession):
+        phrases, totals = phrase_counts(docs, text, lang, least_count)
     alone = phrases.where((F.col("size") > 1) & (F.col("longer").isNull() | (F.col("longer") < F.col("n"))))
     alone = alone.withColumnRenamed("n", "a").join(totals, "lang")
     # Products may pass 64 bits, so they are decimals; the quotient fits again.

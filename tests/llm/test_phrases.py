@@ -51,6 +51,7 @@ def test_collocations_equal_a_plain_count(spark, monkeypatch):
     rows += [("en", "once upon a time there was")] * 30
     table = spark.createDataFrame([(*r, 1) for r in rows], "lang string, text string, n long").repartition(4)
     monkeypatch.setattr(phrases, "BLOCK", 50)
+    monkeypatch.setattr(phrases, "MOST_HELD", 500)
     for least, most in ((5, 10_000), (20, 7)):
         assert set(map(tuple, phrases.collocations(table, least_count=least, most_phrases=most).collect())) == expected(rows, least, most)
     assert phrases.collocations(table.limit(0)).count() == 0
@@ -62,7 +63,7 @@ def test_scores_are_exact_beyond_64_bits(spark, monkeypatch):
     counted = spark.createDataFrame(row, "lang string, size int, phrase string, n long, heads array<long>, tails array<long>, longer long")
     totals = spark.createDataFrame([("en", 9 * 10**14)], "lang string, n long")
     monkeypatch.setattr(phrases, "phrase_counts", lambda *_: (counted, totals))
-    found = phrases.collocations(None).first()
+    found = phrases.collocations(counted).first()
     assert found.score == 1000 * 5 * 10**12 * 9 * 10**14 // (7 * 10**12 * (6 * 10**12 + 1))
 
 
