@@ -122,7 +122,7 @@ def pairs_of(codes: np.ndarray) -> np.ndarray:
 
 
 def _recoded(words: bool):
-    """Replace every place's word or pair by its new number, or 0 if it is not frequent."""
+    """Replace every place's word or pair by its new number, and what is not frequent, however long, by one 0."""
 
     def run(rows: Iterator[tuple]) -> Iterator[tuple]:
         for shard, codes, answers in rows:
@@ -136,7 +136,9 @@ def _recoded(words: bool):
                 part = places[start : start + BLOCK]
                 at = np.minimum(np.searchsorted(keys, part), len(keys) - 1)
                 fresh[start : start + BLOCK] = np.where(keys[at] == part, numbers[at], np.uint32(0))
-            yield shard, fresh.tobytes()
+            kept = fresh > 0
+            kept[1:] |= kept[:-1].copy()  # one 0 still parts the phrases on both sides of a gap
+            yield shard, fresh[kept].tobytes()
 
     return run
 
