@@ -16,6 +16,7 @@ from gridpanel.operators.conform import latest_per_key
 from gridpanel.operators.quality import passes
 from gridpanel.plans import silver
 from gridpanel.sources import payloads
+from gridpanel.sources.tables import INDICATOR_LANDING
 from gridpanel.streaming.runner import (
     Receipt,
     batch_writer,
@@ -37,6 +38,38 @@ def read_landing(spark: SparkSession, table: str, schema: T.StructType) -> DataF
     return read_batches(spark, table, schema).drop("batch_id")
 
 
+def land_json_lines(lines: DataFrame, table: str, aside: str, checkpoint: str) -> Receipt:
+    """Append streamed lines of JSON (column ``value``) to the landing table ``table``, malformed ones to ``aside``.
+
+    A line is good if it is one complete object whose year is a whole number
+    and whose value is a number. Others keep their whole text for repair.
+    Both tables get a batch under its id, replaced on replay, so a restart
+    neither loses nor repeats a line.
+    """
+    record = payloads.whole_body(F.col("value"), INDICATOR_LANDING, "{}")
+    parsed = lines.select("value", record.alias("record"))
+
+    def sink(df: DataFrame, batch_id: int) -> int:
+        good = F.coalesce(F.col("record.year").isNotNull() & F.col("record.value").isNotNull(), F.lit(False))
+        df.persist()
+        try:
+            return write_batch(df.filter(good).select("record.*"), table, batch_id) + write_batch(
+                df.filter(~good).select(F.col("value").alias("bad_line")), aside, batch_id
+            )
+        finally:
+            df.unpersist()
+
+    return run_available_now(parsed, checkpoint, sink)
+
+
+def read_json_lines(spark: SparkSession, table: str, aside: str) -> DataFrame:
+    """One row per line that ``land_json_lines`` has read: ``landed``, the record's columns, and ``bad_line``."""
+    good = read_landing(spark, table, INDICATOR_LANDING)
+    bad = read_landing(spark, aside, T.StructType([T.StructField("bad_line", T.StringType())]))
+    both = good.withColumn("landed", F.lit(True)).unionByName(bad.withColumn("landed", F.lit(False)), allowMissingColumns=True)
+    return both.select("landed", *INDICATOR_LANDING.fieldNames(), "bad_line")
+
+
 # Energy responses to bronze -------------------------------------------------
 
 

@@ -105,3 +105,19 @@ def test_stream_table_reads_folder_tables(spark, odd):
     receipt = jobs.append_landing(stream_table(spark, root, "indicator_landing", schema), f"{work}/t", f"{work}/ck")
     assert receipt.rows == read_table(spark, odd, "indicator_landing").count()
     assert_same(jobs.read_landing(spark, f"{work}/t", schema), duck(odd), streams.STREAM_INDICATOR_LANDING_SQL)
+
+
+def test_malformed_lines_are_kept_aside_and_a_restart_adds_nothing(spark, tmp_path):
+    good = '{"country":"A","country_code":"AA","indicator":"gdp","indicator_code":"G","year":2020,"value":1.5,"source":"s","ingested_at":"t"}'
+    # Made-up faults: cut short, a text for a number, no whole year, two values, no JSON, an empty line.
+    bad = [good[:-1], good.replace("1.5", '"n/a"'), good.replace("2020", "2020.5"), good + good, "oops", ""]
+    (tmp_path / "lines").mkdir()
+    table, aside, checkpoint = (str(tmp_path / d) for d in ("table", "aside", "checkpoint"))
+    for name, lines in (("a", [good, *bad]), ("b", [good]), (None, [])):
+        if name:
+            (tmp_path / "lines" / f"{name}.txt").write_text("".join(line + "\n" for line in lines))
+        receipt = jobs.land_json_lines(spark.readStream.text(str(tmp_path / "lines")), table, aside, checkpoint)
+        assert receipt.rows == len(lines)
+    found = jobs.read_json_lines(spark, table, aside).collect()
+    assert sorted(r.bad_line for r in found if not r.landed) == sorted(bad)
+    assert [tuple(r)[1:9] for r in found if r.landed] == [("A", "AA", "gdp", "G", 2020, 1.5, "s", "t")] * 2
