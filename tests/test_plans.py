@@ -8,7 +8,7 @@ import re
 
 import pytest
 
-from gridpanel.plans import analysis, checks, gold, governance, ingest, panel, quality, silver
+from gridpanel.plans import analysis, checks, gold, governance, ingest, panel, quality, silver, transition, vintages
 
 QUERIES = {
     **{f"silver.{k}": v for k, v in silver.SILVER_BUILDERS.items()},
@@ -17,13 +17,16 @@ QUERIES = {
     "panel.country_standardize": panel.country_standardize,
     "panel.panel_from": panel.panel_from,
     **{f"analysis.{k}": getattr(analysis, k) for k in dir(analysis) if k.endswith("_query")},
+    **{f"transition.{k}": getattr(transition, k) for k in dir(transition) if k.endswith("_query")},
+    "vintages.panel_vintage_changes": vintages.panel_vintage_changes,
     **{f"checks.{k}": getattr(checks, k) for k in dir(checks) if k.endswith("_query")},
     **{f"governance.{k}": getattr(governance, k) for k in (
         "caller_membership", "entitled_countries", "secured_energy_profile", "secured_access_gap",
         "secured_generation_share", "secured_capacity_per_capita", "secured_coal_decline",
-        "secured_growth_transition", "masked_profile_unfiltered")},
+        "secured_growth_transition", "masked_profile_unfiltered", "policy_access_audit")},
     **{f"ingest.{k}": getattr(ingest, k) for k in (
-        "decode_energy_responses", "decode_indicator_responses", "fetch_failure_report", "payload_schema_drift")},
+        "decode_energy_responses", "decode_indicator_responses", "fetch_failure_report", "payload_schema_drift",
+        "refetch_worklist")},
     "quality.silver_quality_report": quality.silver_quality_report,
     "quality.quarantine_invalid_rows": quality.quarantine_invalid_rows,
 }
