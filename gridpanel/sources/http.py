@@ -64,6 +64,22 @@ def http_transport(base_url: str, api_key: str | None = None, key_param: str = "
     return get
 
 
+def get_with_retries(
+    transport: Transport, path: str, attempts: int = 3, waits: Sequence[float] = (2.0, 4.0, 6.0),
+    sleep: Callable[[float], None] = time.sleep,
+) -> tuple[int | None, str | None, int, str | None]:
+    """``status, body, attempts, error`` of one request; an exception is retried after ``waits``."""
+    error = None
+    for tries in range(1, attempts + 1):
+        try:
+            return *transport(path), tries, None
+        except Exception as err:
+            error = str(err)
+            if tries < attempts:
+                sleep(waits[min(tries - 1, len(waits) - 1)])
+    return None, None, attempts, error
+
+
 def fetch(
     requests: DataFrame,
     transport: Transport,
@@ -86,16 +102,7 @@ def fetch(
         for pdf in batches:
             out = []
             for rid, path in zip(pdf["request_id"], pdf["request_path"], strict=True):
-                status, body, error, tries = None, None, None, 0
-                for tries in range(1, attempts + 1):
-                    try:
-                        status, body = transport(path)
-                        error = None
-                        break
-                    except Exception as err:
-                        error = str(err)
-                        if tries < attempts:
-                            sleep(waits[min(tries - 1, len(waits) - 1)])
+                status, body, tries, error = get_with_retries(transport, path, attempts, waits, sleep)
                 out.append((rid, path, status, tries, pd.Timestamp.now(tz="UTC"), body, error))
                 if pause:
                     sleep(pause)
@@ -115,6 +122,11 @@ def require_success(fetched: DataFrame) -> DataFrame:
     return fetched
 
 
+# Request paths of the two APIs.
+ENERGY_PATH = "/v1/%s?entity_code=%s&start_date=%s&end_date=%s&is_aggregate_entity=false"
+INDICATOR_PATH = "/v2/country/%s/indicator/%s?format=json&date=%d:%d&per_page=%d&page=%d"
+
+
 def energy_requests(entity_codes: DataFrame, first_year: int = 2015, through: dt.date | None = None,
                     datasets: Sequence[str] = tuple(ENERGY_DATASETS)) -> DataFrame:
     """One request per dataset, entity code and calendar year, up to the current month."""
@@ -126,10 +138,7 @@ def energy_requests(entity_codes: DataFrame, first_year: int = 2015, through: dt
     last_month = F.when(F.col("year") == through.year, F.lit(through.month)).otherwise(F.lit(12))
     start = F.when(monthly, F.format_string("%d-01", "year")).otherwise(F.format_string("%d", "year"))
     end = F.when(monthly, F.format_string("%d-%02d", "year", last_month)).otherwise(F.format_string("%d", "year"))
-    path = F.format_string(
-        "/v1/%s?entity_code=%s&start_date=%s&end_date=%s&is_aggregate_entity=false",
-        "dataset", "entity_code", start, end,
-    )
+    path = F.format_string(ENERGY_PATH, "dataset", "entity_code", start, end)
     return rows.select(F.xxhash64("dataset", "entity_code", "year").alias("request_id"), "dataset",
                        path.alias("request_path"))
 
@@ -154,8 +163,7 @@ def indicator_requests(country_codes: DataFrame, batch_size: int = 30, first_yea
 
 def with_indicator_paths(rows: DataFrame, first_year: int, last_year: int, per_page: int) -> DataFrame:
     path = F.format_string(
-        f"/v2/country/%s/indicator/%s?format=json&date={first_year}:{last_year}&per_page={per_page}&page=%d",
-        "country_codes", "indicator_code", "page",
+        INDICATOR_PATH, "country_codes", "indicator_code", F.lit(first_year), F.lit(last_year), F.lit(per_page), "page"
     )
     return rows.select(
         F.xxhash64("indicator_code", "country_codes", "page").alias("request_id"),

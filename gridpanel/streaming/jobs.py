@@ -73,46 +73,44 @@ def read_json_lines(spark: SparkSession, table: str, aside: str) -> DataFrame:
 # Energy responses to bronze -------------------------------------------------
 
 
-def decode_to_bronze(responses: DataFrame, bronze_root: str, checkpoint: str) -> Receipt:
-    """Decode streamed energy responses and append each dataset's records to its bronze table.
+def decode_to_bronze(responses: DataFrame, bronze: str, checkpoint: str) -> Receipt:
+    """Decode streamed energy responses and append their records to ``bronze``, one folder per dataset.
 
-    A batch is decoded once and persisted, then split by dataset; each
-    table's batch folder is replaced on replay, so restarts add nothing.
+    Each batch is decoded and written in one pass and replaced on replay, so restarts add nothing.
     """
-    decoded = payloads.decode_energy(responses)
 
     def sink(df: DataFrame, batch_id: int) -> int:
-        df.persist()
-        try:
-            return sum(
-                write_batch(df.filter(F.col("dataset") == dataset), f"{bronze_root.rstrip('/')}/{table}", batch_id)
-                for dataset, table in payloads.ENERGY_DATASETS.items()
-            )
-        finally:
-            df.unpersist()
+        return write_batch(df, bronze, batch_id, ["dataset"])
 
-    return run_available_now(decoded, checkpoint, sink)
+    return run_available_now(payloads.decode_energy(responses), checkpoint, sink)
 
 
-def read_bronze(spark: SparkSession, bronze_root: str) -> DataFrame:
-    """Every decoded record appended by ``decode_to_bronze``, across the nine bronze tables."""
+def read_bronze(spark: SparkSession, bronze: str) -> DataFrame:
+    """Every decoded record appended by ``decode_to_bronze``; a filter on ``dataset`` reads that dataset's folders only."""
+    texts = T.StructType([T.StructField(c, T.StringType()) for c in ("dataset", "_source")])
     schema = T.StructType(
-        [
-            T.StructField("request_id", T.LongType()),
-            T.StructField("record_index", T.IntegerType()),
-            T.StructField("dataset", T.StringType()),
-        ]
-        + [f for f in payloads.ENERGY_RECORD.fields]
-        + [T.StructField("_ingested_at", T.TimestampType()), T.StructField("_source", T.StringType())]
+        [T.StructField("request_id", T.LongType()), T.StructField("record_index", T.IntegerType()), texts["dataset"]]
+        + payloads.ENERGY_RECORD.fields
+        + [T.StructField("_ingested_at", T.TimestampType()), texts["_source"]]
     )
-    parts = [
-        read_batches(spark, f"{bronze_root.rstrip('/')}/{table}", schema).drop("batch_id")
-        for table in payloads.ENERGY_DATASETS.values()
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return read_batches(spark, bronze, schema).select(*schema.fieldNames())
+
+
+# Indicator pages from the live API -------------------------------------------
+
+
+def land_indicator_pages(pages: DataFrame, raw: str, table: str, checkpoint: str) -> Receipt:
+    """Store streamed indicator responses in ``raw``, then append their records to the landing table ``table``.
+
+    A stopped run goes on with the next page. The receipt counts landed records.
+    """
+
+    def sink(df: DataFrame, batch_id: int) -> int:
+        write_batch(df, raw, batch_id)
+        stored = df.sparkSession.read.schema(df.schema).parquet(f"{raw.rstrip('/')}/batch_id={batch_id}")
+        return write_batch(payloads.decode_indicators(stored).select(*INDICATOR_LANDING.fieldNames()), table, batch_id)
+
+    return run_available_now(pages, checkpoint, sink, step_by_step=True)
 
 
 # Upserts into silver ---------------------------------------------------------

@@ -9,10 +9,10 @@ never duplicates or loses rows.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -49,11 +49,15 @@ class Receipt:
     end_offsets: list
 
 
-def write_batch(df: DataFrame, table: str, batch_id: int) -> int:
-    """Write one micro-batch to ``<table>/batch_id=<id>``, replacing it if replayed; return its rows."""
-    path = f"{table.rstrip('/')}/batch_id={batch_id}"
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path).count()
+def write_batch(df: DataFrame, table: str, batch_id: int, partition_by: Sequence[str] = ()) -> int:
+    """Write one micro-batch to ``<table>/batch_id=<id>``, replacing it if replayed; return its rows.
+
+    The rows are counted while they are written.
+    """
+    written = Observation()
+    counted = df.observe(written, F.count(F.lit(1)).alias("rows"))
+    counted.write.mode("overwrite").partitionBy(*partition_by).parquet(f"{table.rstrip('/')}/batch_id={batch_id}")
+    return written.get["rows"]
 
 
 def batch_writer(table: str) -> Callable[[DataFrame, int], int]:
@@ -68,9 +72,13 @@ def run_available_now(
     checkpoint: str,
     sink: Callable[[DataFrame, int], int],
     output_mode: str = "append",
+    step_by_step: bool = False,
 ) -> Receipt:
     """Run ``stream`` into ``sink`` until everything available is processed.
 
+    ``step_by_step`` is for sources that learn only from one batch whether
+    there is another, such as a paged API.
+
     ``sink`` gets every micro-batch and returns the rows it wrote. They are
     counted per batch here, since a query's progress reports only reach back
     a limited number of batches.
@@ -80,15 +88,13 @@ def run_available_now(
     def counted(df: DataFrame, batch_id: int) -> None:
         written[batch_id] = sink(df, batch_id)
 
-    query = (
-        stream.writeStream.outputMode(output_mode)
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(counted)
-        .trigger(availableNow=True)
-        .start()
-    )
+    writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint).foreachBatch(counted)
+    query = writer.start() if step_by_step else writer.trigger(availableNow=True).start()
     try:
-        query.awaitTermination()
+        if step_by_step:
+            query.processAllAvailable()
+        else:
+            query.awaitTermination()
     finally:
         if query.isActive:
             query.stop()
