@@ -3,9 +3,10 @@
 Known forms are assignments to a password-like name, access key ids and
 long hexadecimal runs. Further secrets have no fixed form, but a subword
 vocabulary learned from ordinary text needs many tokens for a random
-string: few characters per token expose it. Digests, UUIDs, numbers and
-identifiers are ruled out before that test; letters in one case make an
-identifier only if the vocabulary knows them as ordinary words.
+string: few characters per token expose it. Digests, UUIDs, numbers,
+identifiers, paths and alphabets are ruled out before that test; letters in
+one case make an identifier only if the vocabulary knows them as ordinary
+words, and a path consists of such identifiers for the most part.
 
 Null texts count as empty; an empty text has no spans. Positions are code
 points, ends exclusive.
@@ -18,6 +19,7 @@ import hashlib
 import os
 import re
 from functools import lru_cache
+from itertools import pairwise
 
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession
@@ -83,6 +85,18 @@ def is_identifier(run: str, vocabulary: tiktoken.Encoding, most_chars_per_token:
     return tokens == len(words) or len(line) > most_chars_per_token * tokens
 
 
+def is_path(run: str, vocabulary: tiktoken.Encoding, most_chars_per_token: float) -> bool:
+    """Whether ``run`` has three or more parts between slashes, and identifiers make up most of their length."""
+    parts = [p for p in run.split("/") if p]
+    named = sum(len(p) for p in parts if is_identifier(p, vocabulary, most_chars_per_token)) if len(parts) > 2 else 0
+    return 2 * named > sum(map(len, parts))
+
+
+def is_alphabet(run: str) -> bool:
+    """Whether nearly every character of ``run`` follows the one before it in the alphabet."""
+    return sum(ord(b) - ord(a) == 1 for a, b in pairwise(run)) >= 0.8 * len(run)
+
+
 def random_spans(text: str, vocabulary: tiktoken.Encoding, most_chars_per_token: float) -> list[Span]:
     """Runs that need more tokens than ordinary text and are no digest or identifier."""
     found = []
@@ -90,6 +104,8 @@ def random_spans(text: str, vocabulary: tiktoken.Encoding, most_chars_per_token:
         run = m.group()
         if DIGEST.match(run) or UUID.match(run) or is_identifier(run, vocabulary, most_chars_per_token):
             continue
+        if is_alphabet(run) or is_path(run, vocabulary, most_chars_per_token):
+            continue
         if len(run) <= most_chars_per_token * count_tokens(run, vocabulary):
             found.append((m.start(), 3, m.end()))
     return found
