@@ -11,8 +11,8 @@ lines, and the headings before any of these are taken too.
 
 Elements that say what they are (navigation, page header and footer, side
 notes, forms, scripts, styles, hidden parts) are left out from the start.
-Class names that speak of adverts, notices, side bars or reader comments
-are hints: such an element is left out unless it holds the page's article.
+Class names that speak of adverts, notices, side bars, reader comments or
+the page's header and footer are hints: such an element is left out unless it holds the page's article.
 Broken and cut-off markup is read the
 way browsers do: unclosed elements end with their parents.
 
@@ -45,8 +45,10 @@ LEFT_OUT = frozenset(
     "head title script style noscript template iframe object svg canvas nav aside form button select textarea input "
     "menu dialog audio video map".split()
 )
-# Elements that belong to the page, unless they stand inside an article.
-PAGE_PARTS = frozenset(("header", "footer"))
+# Names of elements that hold the page's header or footer.
+PAGE_PARTS = frozenset(
+    "header site-header page-header masthead footer site-footer page-footer colophon".split()
+)
 ARTICLE = frozenset(("article", "main"))
 # Words in a class, id or role that mark parts which are not the article.
 MARKS = frozenset(
@@ -116,7 +118,7 @@ class Lines(HTMLParser):
         left_out = self.open[-1][1] or self.is_left_out(tag, attributes)
         if not left_out and tag not in ("html", "body", "main"):
             names = " ".join(attributes.get(a) or "" for a in ("class", "id", "role"))
-            marks = MARKS.intersection(w.lower() for w in WORD.findall(names))
+            marks = MARKS.intersection(w.lower() for w in WORD.findall(names)) | PAGE_PARTS.intersection(names.lower().split())
             left_out = bool(marks) and tag in INLINE
             if marks and not left_out:
                 # An id is an element's own; its like share the class.
@@ -131,7 +133,9 @@ class Lines(HTMLParser):
     def is_left_out(self, tag: str, attrs: dict) -> bool:
         if tag in LEFT_OUT or "hidden" in attrs or attrs.get("aria-hidden") == "true" or HIDDEN.search(attrs.get("style") or ""):
             return True
-        return tag in PAGE_PARTS and not any(self.tags[e] in ARTICLE for e, _ in self.open)
+        # A header in an article holds its title, and a footer in a quotation its source.
+        around = {"header": ARTICLE, "footer": ("blockquote",)}.get(tag)
+        return around is not None and not any(self.tags[e] in around for e, _ in self.open)
 
     def handle_startendtag(self, tag, attrs):
         self.handle_starttag(tag, attrs)
