@@ -16,7 +16,9 @@ All parts of a frequent phrase are frequent, so rarer ones can be left out at
 each length without changing any count.
 
 No task holds more than one shard or one slice, a frequent word or phrase is
-one entry in each shard, and nothing is broadcast. Null and empty texts add
+one entry in each shard, and nothing is broadcast. There are as many slices
+as shuffle partitions, so ``spark.sql.shuffle.partitions`` must grow with the
+input, as for any large shuffle. Null and empty texts add
 nothing; an empty table gives an empty result.
 """
 
@@ -232,11 +234,11 @@ def phrase_counts(docs: DataFrame, text: str = "text", lang: str = "lang", least
     codes = _written(_recode(shards, answers, words=True), folder, "codes-1")
 
     level = vocabulary.select("number", "lang", F.array("words").alias("words"), F.array("n").alias("heads"), F.array("n").alias("tails"))
-    slices = 2 * max(shards.count(), 1)
+    slices = parts
     levels = []
     for size in range(2, LONGEST + 1):
-        filters = mapped(codes, _filters(slices), "part long, shard long, filter binary")
-        by_slice = filters.repartition("part").sortWithinPartitions("part")
+        filters = mapped(codes, _filters(slices), "part int, shard long, filter binary")
+        by_slice = filters.repartitionById(slices, F.col("part"))
         merged_slices = mapped(by_slice, _frequent(slices, least_count), "shard long, keys binary, numbers binary, counts binary")
         found = _written(merged_slices, folder, f"pairs-{size}")
         pairs = mapped(
