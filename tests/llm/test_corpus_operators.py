@@ -138,6 +138,15 @@ def test_nearest_vectors_reach_the_exact_ones(spark):
     assert neighbours.nearest(table.limit(0), F.col("id") % 100 == 0).count() == 0
 
 
+def test_only_about_the_sample_is_sorted_for_the_trees(spark):
+    vectors = spark.range(20_000).select("id", F.array(F.col("id") + 1.0).alias("v"))
+    vectors = vectors.union(vectors.where("id < 5000")).repartition(16)
+    smallest = {r.id for r in vectors.distinct().orderBy(F.xxhash64("id")).limit(300).collect()}
+    sent = [r.id for r in neighbours.smallest_hashes(vectors, 300).collect()]
+    assert smallest <= set(sent) and len(set(sent)) < 310
+    assert neighbours.smallest_hashes(vectors, 30_000).count() == 25_000
+
+
 def test_few_vectors_give_all_neighbours_asked_for(spark):
     vectors = np.random.default_rng(1).normal(size=(14, 8)).tolist()
     table = spark.createDataFrame(list(enumerate(vectors)), "vec_id long, embedding array<double>")
