@@ -10,9 +10,10 @@ evidence is the sum over its words divided by their number, which a logistic
 curve fitted to the labelled documents turns into a probability.
 
 Letter sequences of all labelled documents are counted on the executors, each
-word once a document, so that stutter carries no weight. The
-models keep the ``most_sequences`` most frequent ones, which bounds what is
-sent to every task.
+word once a document, so that stutter carries no weight. Models of up to
+``most_sequences`` sequences are sent to every task. Larger ones stay in tables:
+every different word then gets its evidence by joins, and every document the
+sum over its words, with the same scores.
 
 Null texts count as empty. A text without words gets the probability of no
 evidence. Without labels of both classes all documents score 0.
@@ -25,14 +26,16 @@ from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from functools import cache
+from hashlib import sha256
 from math import exp, log
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridpanel.llm.packing import mapped
 from gridpanel.llm.quality import held_out
 from gridpanel.llm.texts import map_texts, read
+from gridpanel.operators.conform import computed_once
 
 WORD = re.compile(rb"[a-z\x80-\xff']+")
 ORDER = 5
@@ -41,6 +44,8 @@ MARGIN = 3.0  # natural logarithm
 LONG_WORD = 30  # the likelihoods of longer words are scaled down to this many bytes
 # A table of labels up to this many rows is sent to every task; beyond it, documents and labels are shuffled.
 SMALL_TABLE = 2_000_000
+# Up to this many words with evidence are sent to every task; beyond it, the documents' words are shuffled.
+FEW_WORDS = 500_000
 
 
 def words_of(text: str | None) -> list[bytes]:
@@ -121,6 +126,40 @@ def log_ratios(ordinary: dict[bytes, int], toxic: dict[bytes, int]) -> tuple[dic
     return ratios, {s: log(unseen(s, classes[1][1]) / unseen(s, classes[0][1])) for s in starts}
 
 
+def ratio_tables(counts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``log_ratios`` of a table ``s, ordinary, toxic``, as the tables ``s, ratio`` and ``start, unseen``."""
+    start = F.expr("substring(s, 1, length(s) - 1)")
+    same_start = Window.partitionBy(start)
+
+    def ending(length: int) -> Column:
+        return F.when(F.length("s") > length, F.expr("substring(s, 2)")).otherwise(F.col("s"))
+
+    def with_backoff(rows: DataFrame, length: int, lower: DataFrame) -> DataFrame:
+        return rows.withColumn("__end", ending(length)).join(lower.select(F.col("s").alias("__end"), "backoff"), "__end")
+
+    def estimate(n: Column, total: Column, ways: Column) -> Column:
+        return (F.greatest(n - DISCOUNT, F.lit(0.0)) + DISCOUNT * ways * F.col("backoff")) / total
+
+    orders = [counts]
+    for length in range(ORDER - 1, 0, -1):
+        orders.append(orders[-1].groupBy(ending(length).alias("s")).agg(F.count("*").alias("n")))
+    lower = orders[-1].withColumn("backoff", F.lit(1 / 256))
+    for length in range(1, ORDER):
+        rows = lower if length == 1 else with_backoff(orders[-length], length - 1, lower)
+        shared = estimate(F.col("n"), F.sum("n").over(same_start), F.count("*").over(same_start))
+        lower = rows.select("s", shared.alias("backoff"))
+
+    def probability(label: str) -> Column:
+        total, ways = F.sum(label).over(same_start), F.count_if(F.col(label) > 0).over(same_start)
+        return F.when(total > 0, estimate(F.col(label), total, ways)).otherwise(F.col("backoff"))
+
+    def unseen(label: str) -> Column:
+        return F.when(F.sum(label) > 0, DISCOUNT * F.count_if(F.col(label) > 0) / F.sum(label)).otherwise(1.0)
+
+    ratios = with_backoff(counts, ORDER - 1, lower).select("s", F.log(probability("toxic") / probability("ordinary")).alias("ratio"))
+    return ratios, counts.groupBy(start.alias("start")).agg(F.log(unseen("toxic") / unseen("ordinary")).alias("unseen"))
+
+
 @dataclass
 class ToxicityModel:
     """Log ratios, and the intercept and slope that turn evidence into a probability."""
@@ -152,6 +191,67 @@ class ToxicityModel:
         return 1 / (1 + exp(-max(-30.0, min(30.0, self.intercept + self.slope * scaled(evidence)))))
 
 
+def name_of(word: bytes) -> bytes:
+    """The word itself, or the digest of a long one, so that no word is repeated at length."""
+    return word if len(word) <= 40 else sha256(word).digest()
+
+
+def _different_words(rows: Iterator[tuple]) -> Iterator[tuple]:
+    seen: set[bytes] = set()
+    for (text,) in rows:
+        for word in set(words_of(text)):
+            name = name_of(word)
+            if name not in seen:
+                seen.add(name)
+                yield name, word
+        if len(seen) > 200_000:
+            seen.clear()
+
+
+def _sequences_of_words(rows: Iterator[tuple]) -> Iterator[tuple]:
+    for name, word in rows:
+        for s, n in Counter(sequences(word)).items():
+            yield name, len(word), s, s[:-1], n
+
+
+def _named_counts(texts: list[str]) -> list[list]:
+    counts = [Counter(map(name_of, words_of(t))) for t in texts]
+    return [[c.total() for c in counts], [list(c) for c in counts], [list(c.values()) for c in counts]]
+
+
+@dataclass
+class StoredModel:
+    """The same in tables, for models of any size."""
+
+    ratios: DataFrame
+    unseen: DataFrame
+    intercept: float = -30.0
+    slope: float = 0.0
+
+    def word_excess(self, docs: DataFrame, text: str) -> DataFrame:
+        """``name, excess`` of the documents' different words, as far as they have any."""
+        words = mapped(docs.select(text), _different_words, "name binary, word binary").dropDuplicates(["name"])
+        parts = mapped(words, _sequences_of_words, "name binary, size int, s binary, start binary, n long")
+        known = parts.join(self.ratios, "s", "left").join(self.unseen, "start", "left")
+        ratio = F.sum(F.col("n") * F.coalesce("ratio", "unseen", F.lit(0.0))) * F.least(F.lit(1.0), LONG_WORD / F.first("size"))
+        return known.groupBy("name").agg((ratio - MARGIN).alias("excess")).where("excess > 0")
+
+    def evidence(self, docs: DataFrame, keep: list[str], text: str) -> DataFrame:
+        """``keep`` columns of every row and its ``evidence``."""
+        excess = computed_once(self.word_excess(docs, text))
+        if excess.count() <= FEW_WORDS:
+            excess = F.broadcast(excess)
+        counted = map_texts(docs, keep, text, "__words long, __names array<binary>, __times array<long>", _named_counts)
+        words = counted.withColumn("__row", F.monotonically_increasing_id()).select(
+            "__row", "__words", F.struct(*keep).alias("__kept"), F.posexplode_outer(F.arrays_zip("__names", "__times")).alias("__at", "__word")
+        )
+        first = F.when(F.coalesce("__at", F.lit(0)) == 0, F.col("__kept"))  # the other words needn't carry them
+        words = words.select("__row", "__words", first.alias("__kept"), F.col("__word.__names").alias("name"), F.col("__word.__times").alias("n"))
+        total = F.coalesce(F.sum(F.col("n") * F.col("excess")), F.lit(0.0)) / F.greatest(F.first("__words"), F.lit(1))
+        sums = words.join(excess, "name", "left").groupBy("__row").agg(F.first("__kept", ignorenulls=True).alias("__kept"), total.alias("evidence"))
+        return sums.select("__kept.*", "evidence")
+
+
 def scaled(evidence: float) -> float:
     return log(evidence + 0.01)
 
@@ -177,7 +277,7 @@ def train(
     text: str = "text",
     label: str = "toxic",
     most_sequences: int = 1_000_000,
-) -> ToxicityModel:
+) -> ToxicityModel | StoredModel:
     """Models of all labelled documents, and the curve that fits their labels best.
 
     Ids or labels that are null are left out, and an id with contradicting
@@ -189,21 +289,29 @@ def train(
         known = F.broadcast(known)
     rows = docs.select(F.col(id_column).alias("__id"), F.col(text).alias("__text")).join(known, "__id")
     counted = mapped(rows.select("__label", "__text"), _counted, "s binary, ordinary long, toxic long")
-    sums = counted.groupBy("s").agg(F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic"))
-    kept = sums.orderBy((F.col("ordinary") + F.col("toxic")).desc(), "s").limit(most_sequences).toPandas()
-    spelled = [bytes(s) for s in kept["s"]]
-    ordinary, toxic = (dict(zip(spelled, kept[c].tolist(), strict=True)) for c in ("ordinary", "toxic"))
-    if not any(ordinary.values()) or not any(toxic.values()):
+    sums = computed_once(counted.groupBy("s").agg(F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic")))
+    size = sums.agg(F.count("*"), F.sum("ordinary"), F.sum("toxic")).first()
+    if not size[1] or not size[2]:
         return ToxicityModel({}, {})
-    model = ToxicityModel(*log_ratios(ordinary, toxic))
-    measured = map_texts(rows, ["__label"], "__text", "x double", lambda t: [[scaled(model.evidence(v)) for v in t]])
+    if size[0] <= most_sequences:
+        kept = sums.toPandas()
+        spelled = [bytes(s) for s in kept["s"]]
+        model = ToxicityModel(*log_ratios(*(dict(zip(spelled, kept[c].tolist(), strict=True)) for c in ("ordinary", "toxic"))))
+        measured = map_texts(rows, ["__label"], "__text", "x double", lambda t: [[scaled(model.evidence(v)) for v in t]])
+    else:
+        model = StoredModel(*map(computed_once, ratio_tables(sums)))
+        measured = model.evidence(rows, ["__label"], "__text").select("__label", F.log(F.col("evidence") + 0.01).alias("x"))
     points = measured.groupBy(F.round("x", 1).alias("x"), "__label").count().collect()
     model.intercept, model.slope = logistic_fit([tuple(p) for p in points])
     return model
 
 
-def score(docs: DataFrame, model: ToxicityModel, keep: list[str], text: str = "text") -> DataFrame:
+def score(docs: DataFrame, model: ToxicityModel | StoredModel, keep: list[str], text: str = "text") -> DataFrame:
     """``keep`` columns of every row, ``evidence`` and ``score``, the probability of label 1."""
+    if isinstance(model, StoredModel):
+        logit = model.intercept + model.slope * F.log(F.col("evidence") + 0.01)
+        probability = 1 / (1 + F.exp(-F.greatest(F.lit(-30.0), F.least(F.lit(30.0), logit))))
+        return model.evidence(docs, keep, text).withColumn("score", probability)
 
     def run(texts: list[str]) -> list[list[float]]:
         evidence = [model.evidence(t) for t in texts]

@@ -48,6 +48,21 @@ def test_without_labels_of_both_classes_scores_are_zero(spark):
     assert toxicity.score(docs.limit(0), model, ["doc_id"]).count() == 0
 
 
+def test_models_too_large_for_a_task_give_the_same_scores(spark, monkeypatch):
+    rows, labels = made_up(200, 1)
+    docs = spark.createDataFrame(rows, SCHEMA).repartition(3)
+    labels = spark.createDataFrame(labels, "doc_id long, toxic int")
+    odd = [(-1, None, 0.5, "x"), (-2, "?!", 0.5, "x"), (-3, "Grxblatba! " + "qu" * 5000, 0.5, "x"), (-3, "ba", 0.5, "x")]
+    fresh = spark.createDataFrame(made_up(80, 2)[0] + odd, SCHEMA)
+    scores = lambda model: sorted(map(tuple, toxicity.score(fresh, model, ["doc_id"]).collect()))
+    expected = scores(toxicity.train(docs, labels))
+    for few_words in (toxicity.FEW_WORDS, 0):
+        monkeypatch.setattr(toxicity, "FEW_WORDS", few_words)
+        found = scores(toxicity.train(docs, labels, most_sequences=50))
+        assert [r[0] for r in found] == [r[0] for r in expected]
+        assert all(isclose(a, b, rel_tol=1e-6, abs_tol=1e-12) for x, y in zip(found, expected) for a, b in zip(x, y))
+
+
 def test_ratios_equal_hand_worked_kneser_ney_estimates():
     ordinary, toxic = {b"\1a": 4, b"\1ab": 4}, {b"\1a": 1, b"\1ac": 3}
     ratios, unseen = toxicity.log_ratios(ordinary, toxic)
