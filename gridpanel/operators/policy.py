@@ -94,7 +94,7 @@ def visible_rows(
     is part of the join key, so the join stays an equi-join even when every
     caller holds only the bypass key.
     """
-    salt_buckets = salt_buckets or spread_of(table)
+    salt_buckets = salt_buckets or 8 * spread_of(table)  # several to a partition, which evens out their sizes
     cols = table.columns
     keys = [F.lit(BYPASS_KEY)]
     if key_col is not None:
@@ -113,7 +113,8 @@ def visible_rows(
         F.col("access_key").alias("__key"),
         F.explode(F.sequence(F.lit(0), last)).alias("__salt"),
     )
-    return offered.join(spread, ["__key", "__salt"]).select("principal", "is_analyst", *cols)
+    # A merge join repeats its right rows for each left row: a caller's rows follow each other, which suits writers.
+    return spread.join(offered.hint("merge"), ["__key", "__salt"]).select("principal", "is_analyst", *cols)
 
 
 # Mask kinds: what a caller who is not an analyst sees instead of the value.

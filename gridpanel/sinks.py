@@ -9,6 +9,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from gridpanel.session import setting
+
+OPEN_FILES = 100  # callers that a task writes at once; it sorts the rows of any further ones
+
 
 def write_snapshot(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Replace the table at ``path`` with the current result of ``df``.
@@ -48,5 +52,10 @@ def publish_per_caller(secured: DataFrame, path: str) -> None:
     Each caller's folder is a separate extract; storage permissions on those
     folders, granted by the platform, make each one readable only by its
     caller.
+
+    The copies are many times larger than their table, so they are neither
+    shuffled nor sorted by caller: a task keeps a file open for each caller.
+    Small row groups bound what the open files hold in memory.
     """
-    write_snapshot(secured, path, ["principal"])
+    with setting(secured.sparkSession, "spark.sql.maxConcurrentOutputFileWriters", str(OPEN_FILES)):
+        secured.write.mode("overwrite").option("parquet.block.size", 16 * 1024**2).partitionBy("principal").parquet(path)

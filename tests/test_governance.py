@@ -107,3 +107,29 @@ def test_extracts_round_trip_to_the_secured_views(spark, sf001):
     assert sorted(map(tuple, written.select(*cols).collect()), key=repr) == sorted(
         map(tuple, expected.collect()), key=repr)
     assert written.select(F.countDistinct("principal")).first()[0] == expected.select("principal").distinct().count()
+
+
+def _two_kinds_of_callers(spark):
+    mart = spark.range(2000).selectExpr("concat('C', id % 3) AS country_code", "id AS value")
+    callers = [(f"all{i}", ["external_clients"]) for i in range(5)] + [("asia", ["asia_analysts"])]
+    grants = spark.createDataFrame([("C1", "asia_analysts")], "country_code string, analyst_group string")
+    return mart, spark.createDataFrame(callers, "principal string, groups array<string>"), grants
+
+
+def test_rows_of_a_caller_follow_each_other(spark):
+    mart, callers, grants = _two_kinds_of_callers(spark)
+    rows = secure(mart, Policy(), callers, grants, salt_buckets=4).collect()
+    assert len(rows) == 5 * 2000 + 667
+    changes = sum(a.principal != b.principal for a, b in zip(rows, rows[1:], strict=False))
+    assert changes <= 5 * 4 + 1
+
+
+def test_more_callers_than_open_files_are_published(spark, monkeypatch, tmp_path):
+    from gridpanel import sinks
+
+    monkeypatch.setattr(sinks, "OPEN_FILES", 2)
+    mart, callers, grants = _two_kinds_of_callers(spark)
+    sinks.publish_per_caller(secure(mart, Policy(), callers, grants), f"{tmp_path}/extracts")
+    found = {r.principal: r["count"] for r in spark.read.parquet(f"{tmp_path}/extracts").groupBy("principal").count().collect()}
+    assert found == {f"all{i}": 2000 for i in range(5)} | {"asia": 667}
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
