@@ -24,6 +24,19 @@ def by_part(part: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
     yield from zip(values.tolist(), np.split(order, starts)[1:], strict=True)
 
 
+def squeezed(values: np.ndarray) -> bytes:
+    """``values`` compressed: first the lowest byte of each, then the next, since upper bytes vary little."""
+    data = values.view(np.uint8).reshape(len(values), values.itemsize).T.tobytes()
+    return len(data).to_bytes(8, "little") + pa.compress(data, codec="zstd", asbytes=True)
+
+
+def expanded(data: bytes, dtype: type) -> np.ndarray:
+    """The array that ``squeezed`` has compressed."""
+    size = int.from_bytes(data[:8], "little")
+    planes = np.frombuffer(pa.decompress(data[8:], size, codec="zstd", asbytes=True), np.uint8)
+    return np.ascontiguousarray(planes.reshape(np.dtype(dtype).itemsize, -1).T).view(dtype).ravel()
+
+
 def batches_of(rows: Iterator[tuple], schema: pa.Schema, most_bytes: int = 16_000_000) -> Iterator[pa.RecordBatch]:
     """``rows`` in record batches of about ``most_bytes``."""
 

@@ -1,9 +1,11 @@
-"""Exact counters of 64-bit keys, stored as counting quotient filters.
+"""Exact counters of whole numbers, stored as counting quotient filters.
 
-An invertible permutation spreads the keys evenly. The upper bits of a
-permuted key, its quotient, are stored only as the number of keys that share
-them; the rest, its remainder, is stored in full, so no two keys are ever
-confused. Filters are sorted, and merging them adds the counters of equal keys.
+An invertible permutation spreads the keys evenly over all numbers of so many
+bits. The upper bits of a permuted key, its quotient, are stored in unary, as
+steps from one key to the next: about two bits a key. The rest, its remainder,
+is stored in full, so no two keys are ever confused. Only keys that occur more
+than once have a counter. Filters are sorted, and merging them adds the
+counters of equal keys.
 """
 
 from __future__ import annotations
@@ -14,41 +16,50 @@ import numpy as np
 
 FACTOR = 0xD6E8FEB86659FD93
 INVERSE = pow(FACTOR, -1, 1 << 64)
-LOAD_BITS = 3  # about 8 keys share a quotient
 
 
-def permuted(keys: np.ndarray) -> np.ndarray:
-    x = (keys ^ keys >> np.uint64(32)) * np.uint64(FACTOR)
-    return x ^ x >> np.uint64(32)
+def _mixed(keys: np.ndarray, factor: int, bits: int) -> np.ndarray:
+    half, mask = np.uint64((bits + 1) // 2), np.uint64((1 << bits) - 1)
+    x = (keys ^ keys >> half) * np.uint64(factor) & mask
+    return x ^ x >> half
 
 
-def restored(keys: np.ndarray) -> np.ndarray:
+def permuted(keys: np.ndarray, bits: int = 64) -> np.ndarray:
+    """Every key of at most ``bits`` bits as another one, spread evenly."""
+    return _mixed(keys, FACTOR, bits)
+
+
+def restored(keys: np.ndarray, bits: int = 64) -> np.ndarray:
     """The keys that ``permuted`` has turned into ``keys``."""
-    x = (keys ^ keys >> np.uint64(32)) * np.uint64(INVERSE)
-    return x ^ x >> np.uint64(32)
+    return _mixed(keys, INVERSE, bits)
 
 
-def packed(keys: np.ndarray, counts: np.ndarray) -> bytes:
-    """The filter of permuted keys, ascending and distinct, and their counts."""
-    bits = max(len(keys).bit_length() - LOAD_BITS, 1)
-    shared = np.bincount((keys >> np.uint64(64 - bits)).astype(np.int64), minlength=1 << bits).astype("<u4")
-    width = (64 - bits + 7) // 8
-    remainders = keys.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width]
-    narrow = np.min_scalar_type(int(counts.max(initial=0)))
-    return bytes([bits, narrow.itemsize]) + shared.tobytes() + remainders.tobytes() + counts.astype(narrow).tobytes()
+def packed(keys: np.ndarray, counts: np.ndarray, bits: int = 64) -> bytes:
+    """The filter of permuted keys of at most ``bits`` bits, ascending and distinct, and their counts."""
+    n = len(keys)
+    rest = bits - min(max(n.bit_length() - 1, 1), bits)
+    steps = np.zeros(n + (1 << bits - rest), np.uint8)
+    steps[(keys >> np.uint64(rest)).astype(np.int64) + np.arange(n)] = 1
+    remainders = np.unpackbits(keys.astype("<u8").view(np.uint8).reshape(-1, 8), axis=1, count=rest, bitorder="little")
+    more = counts[counts > 1]
+    narrow = np.min_scalar_type(int(more.max(initial=0)))
+    flags = np.concatenate([steps, remainders.ravel(), counts > 1])
+    return bytes([bits, rest, narrow.itemsize]) + n.to_bytes(4, "little") + np.packbits(flags).tobytes() + more.astype(narrow).tobytes()
 
 
 def unpacked(data: bytes) -> tuple[np.ndarray, np.ndarray]:
     """Permuted keys, ascending, and their counts."""
-    bits, size = data[0], data[1]
-    shared = np.frombuffer(data, "<u4", 1 << bits, 2)
-    n, width, start = int(shared.sum()), (64 - bits + 7) // 8, 2 + 4 * len(shared)
+    bits, rest, size = data[:3]
+    n = int.from_bytes(data[3:7], "little")
+    ends = np.cumsum([n + (1 << bits - rest), n * rest, n])
+    length = (int(ends[-1]) + 7) // 8
+    steps, remainders, several = np.split(np.unpackbits(np.frombuffer(data, np.uint8, length, 7), count=ends[-1]), ends[:-1])
     whole = np.zeros((n, 8), np.uint8)
-    whole[:, :width] = np.frombuffer(data, np.uint8, n * width, start).reshape(n, width)
-    remainders = whole.view("<u8").ravel() & np.uint64((1 << 64 - bits) - 1)
-    quotients = np.repeat(np.arange(1 << bits, dtype=np.uint64), shared)
-    counts = np.frombuffer(data, f"<u{size}", n, start + n * width)
-    return quotients << np.uint64(64 - bits) | remainders, counts.astype(np.int64)
+    whole[:, : (rest + 7) // 8] = np.packbits(remainders.reshape(n, rest), axis=1, bitorder="little")
+    quotients = (np.flatnonzero(steps) - np.arange(n)).astype(np.uint64)
+    counts = np.ones(n, np.int64)
+    counts[several > 0] = np.frombuffer(data, f"<u{size}", offset=7 + length) if several.any() else 1
+    return quotients << np.uint64(rest) | whole.view("<u8").ravel(), counts
 
 
 def merged(filters: Sequence[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:

@@ -79,3 +79,30 @@ def test_filters_keep_every_key_and_add_counts():
         assert (filters[-1][0] == distinct).all() and (filters[-1][1] == counts).all()
     keys, counts = quotient_filter.merged(filters)
     assert dict(zip(quotient_filter.restored(keys).tolist(), counts.tolist(), strict=True)) == total
+
+
+def test_filters_take_few_bits_for_small_keys():
+    rng = np.random.default_rng(0)
+    for bits in (1, 2, 7, 34, 63):
+        keys = rng.integers(0, 1 << bits, 5000, np.uint64)
+        distinct, counts = np.unique(quotient_filter.permuted(keys, bits), return_counts=True)
+        data = quotient_filter.packed(distinct, counts, bits)
+        found = quotient_filter.unpacked(data)
+        assert (found[0] == distinct).all() and (found[1] == counts).all()
+        assert set(quotient_filter.restored(found[0], bits).tolist()) == set(keys.tolist())
+    distinct = np.unique(rng.integers(0, 1 << 34, 5000, np.uint64))
+    assert len(quotient_filter.packed(distinct, np.ones(len(distinct), np.int64), 34)) < 3.5 * len(distinct)
+
+
+def test_steps_leave_little_on_disk_however_shards_are_joined(spark, monkeypatch, tmp_path):
+    rng = random.Random(5)
+    words = ["".join(rng.choices("abcdefghij", k=7)) for _ in range(3000)]
+    rows = [(rng.choice(["en", None]), " ".join(rng.choices(words, k=5000)) + " once upon a time") for _ in range(60)]
+    table = spark.createDataFrame(rows, "lang string, text string").repartition(2)
+    monkeypatch.setattr(phrases, "MOST_HELD", 20_000)
+    for most in (30_000, 10**6):
+        folder = tmp_path / str(most)
+        monkeypatch.setattr(phrases, "MOST_JOINED", most)
+        monkeypatch.setattr(phrases, "work_dir", lambda *_, at=folder: str(at))
+        assert set(map(tuple, phrases.collocations(table, least_count=20).collect())) == expected(rows, 20, 2000)
+        assert sum(f.stat().st_size for f in folder.rglob("*.parquet")) < sum(len(text) for _, text in rows) / 4
